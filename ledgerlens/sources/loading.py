@@ -55,14 +55,38 @@ class ScreenedTable:
     rejected: DataFrame
 
 
-def _key_statistics(flagged: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key: copies, whether any copy is too long, and whether rows conflict."""
+def key_aggregates(flagged: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key: copies, any copy too long, and per column min, max and non-null count.
+
+    ``flagged`` holds the table's columns and ``_too_long``. The aggregates are
+    mergeable: :func:`merge_key_aggregates` combines those of several batches
+    into the aggregates of their union.
+    """
     others = [c for c in spec.columns if c != spec.key]
     aggs = [F.count(F.lit(1)).alias("_copies"), F.max("_too_long").alias("_too_long")]
     for c in others:
         aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"),
                  F.count(c).alias(f"_n_{c}")]
-    stats = flagged.groupBy(spec.key).agg(*aggs)
+    return flagged.groupBy(spec.key).agg(*aggs)
+
+
+def merge_key_aggregates(aggregates: DataFrame, spec: TableSpec) -> DataFrame:
+    """Combine several rows of :func:`key_aggregates` per key into one."""
+    others = [c for c in spec.columns if c != spec.key]
+    aggs = [F.sum("_copies").alias("_copies"), F.max("_too_long").alias("_too_long")]
+    for c in others:
+        aggs += [F.min(f"_min_{c}").alias(f"_min_{c}"), F.max(f"_max_{c}").alias(f"_max_{c}"),
+                 F.sum(f"_n_{c}").alias(f"_n_{c}")]
+    return aggregates.groupBy(spec.key).agg(*aggs)
+
+
+def key_verdict(stats: DataFrame, spec: TableSpec) -> DataFrame:
+    """From key aggregates: copies, too-long flag, conflict flag and the row's values.
+
+    A key's rows are identical exactly when each column is constant: equal
+    min and max, and either no or only non-null values.
+    """
+    others = [c for c in spec.columns if c != spec.key]
     constant = [
         F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}"))
         & ((F.col(f"_n_{c}") == 0) | (F.col(f"_n_{c}") == F.col("_copies")))
@@ -75,13 +99,22 @@ def _key_statistics(flagged: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def _key_statistics(flagged: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key: copies, whether any copy is too long, and whether rows conflict."""
+    return key_verdict(key_aggregates(flagged, spec), spec)
+
+
+def flag_too_long(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    return raw.select(*spec.columns, too_long(spec).alias("_too_long"))
+
+
 def screen_table(raw: DataFrame, spec: TableSpec, parent_keys: DataFrame | None = None) -> ScreenedTable:
     """Apply the three rules to one raw table.
 
     ``parent_keys`` holds the loaded parent's key column (named as the parent's
     key); it is required when the table has a foreign key.
     """
-    flagged = raw.select(*spec.columns, too_long(spec).alias("_too_long"))
+    flagged = flag_too_long(raw, spec)
     stats = _key_statistics(flagged, spec)
     conflicting = stats.where(F.col("_conflict")).select(spec.key)
     candidates = stats.where(~F.col("_conflict") & ~F.col("_too_long")).select(*spec.columns)
