@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORTING_DAY
 from ledgerlens.operators import cleaning, marts
-from ledgerlens.sources.loading import BankTables, load_bank_tables
+from ledgerlens.sources.loading import BankTables, stored_loaded_tables
 from ledgerlens.sources.raw import RawTables, read_raw_tables
 
 
@@ -18,8 +18,9 @@ from ledgerlens.sources.raw import RawTables, read_raw_tables
 class BankDataset:
     """Lazy plans over one raw dataset folder for a reporting day.
 
-    Nothing runs until a report is collected or written; every report built
-    from one ``BankDataset`` shares the same plan fragments.
+    The loaded tables are stored once per raw snapshot and read back; the
+    cleaned tables and marts are lazy plans over them, so nothing else runs
+    until a report is collected or written.
     """
 
     spark: SparkSession
@@ -33,7 +34,8 @@ class BankDataset:
 
     @cached_property
     def loaded(self) -> BankTables:
-        return load_bank_tables(self.spark, self.raw_dir, self.fmt)
+        """The loaded tables, stored once per raw snapshot (see ``stored_loaded_tables``)."""
+        return stored_loaded_tables(self.spark, self.raw_dir, self.fmt)
 
     @cached_property
     def customers(self) -> DataFrame:

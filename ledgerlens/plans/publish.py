@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens import REPORTING_DAY
 from ledgerlens.operators import quality, reports
 from ledgerlens.plans.context import BankDataset
-from ledgerlens.schemas import TABLE_ORDER
+from ledgerlens.schemas import SPECS, TABLE_ORDER
 from ledgerlens.sources import loading
 from ledgerlens.sources.storage import replace_table, warehouse_path
 
@@ -34,9 +34,11 @@ def reload_bank_dataset(spark: SparkSession, raw_dir: str, warehouse: str | None
 
 def rejected_rows(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write every refused raw row, with its reason, to the quarantine folders; read them back."""
-    screened = loading.screen_bank_tables(BankDataset(spark, raw_dir).raw)
+    ds = BankDataset(spark, raw_dir)
+    raw, loaded = ds.raw.by_name(), ds.loaded.by_name()
     stored = [
-        replace_table(screened[name].rejected, loading.quarantine_path(spark, name, warehouse))
+        replace_table(loading.refused_rows(raw[name], SPECS[name], loaded[name]),
+                      loading.quarantine_path(spark, name, warehouse))
         for name in TABLE_ORDER
     ]
     return reduce(DataFrame.unionByName, stored)

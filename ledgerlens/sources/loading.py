@@ -14,13 +14,16 @@ per column ``min``, ``max`` and the non-null count. A key's rows are identical
 exactly when every column is constant, which is when ``min <=> max`` and the
 non-null count is 0 or the row count; the loaded row is then the per-column
 ``min``. The aggregation combines map-side, so a key repeated on a third of the
-rows still reduces to one row per task before the shuffle. Rejected rows are
-listed by joining the raw keys with the (normally tiny) set of bad keys, which
-adaptive execution broadcasts when its measured size allows.
+rows still reduces to one row per task before the shuffle. A key loads exactly
+when all its rows are identical and pass, so the refused rows are the raw
+rows whose key did not load (an anti join); only those few rows need the exact
+per-key conflict check to name their reason.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schemas import ACCOUNTS, CUSTOMERS, LOANS, SPECS, TABLE_ORDER, TRANSACTIONS, TableSpec
-from ledgerlens.sources.raw import RawTables, read_raw_tables
+from ledgerlens.sources.raw import RawTables, read_raw_tables, table_path
 from ledgerlens.sources.storage import replace_table, warehouse_path
 
 TOO_LONG = "too_long"
@@ -114,39 +117,44 @@ def screen_table(raw: DataFrame, spec: TableSpec, parent_keys: DataFrame | None
     ``parent_keys`` holds the loaded parent's key column (named as the parent's
     key); it is required when the table has a foreign key.
     """
-    flagged = flag_too_long(raw, spec)
-    stats = _key_statistics(flagged, spec)
-    conflicting = stats.where(F.col("_conflict")).select(spec.key)
+    stats = _key_statistics(flag_too_long(raw, spec), spec)
     candidates = stats.where(~F.col("_conflict") & ~F.col("_too_long")).select(*spec.columns)
-
     if spec.foreign_key is None:
         loaded = candidates
-        orphans = None
     else:
         if parent_keys is None:
             raise ValueError(f"{spec.name} needs the loaded keys of {spec.parent}")
         parent_key = SPECS[spec.parent].key
         parents = parent_keys.select(F.col(parent_key).alias("_parent_key"),
                                      F.lit(True).alias("_has_parent"))
-        linked = candidates.join(parents, candidates[spec.foreign_key] == parents["_parent_key"], "left")
+        linked = candidates.join(parents, F.col(spec.foreign_key) == F.col("_parent_key"), "left")
         accepted = F.col(spec.foreign_key).isNull() | F.col("_has_parent").isNotNull()
         loaded = linked.where(accepted).select(*spec.columns)
-        orphans = linked.where(~accepted).select(spec.key)
-
-    bad_keys = conflicting.select(spec.key, F.lit(CONFLICTING_KEY).alias("_reason"))
-    if orphans is not None:
-        bad_keys = bad_keys.unionByName(orphans.select(spec.key, F.lit(MISSING_PARENT).alias("_reason")))
-    rejected = (
-        flagged.select(spec.key, "_too_long")
-        .join(bad_keys, spec.key, "left")
-        .where(F.col("_too_long") | F.col("_reason").isNotNull())
+    return ScreenedTable(spec, raw, loaded, refused_rows(raw, spec, loaded))
+
+
+def refused_rows(raw: DataFrame, spec: TableSpec, loaded: DataFrame) -> DataFrame:
+    """Every raw row whose key did not load, with the first rule it breaks.
+
+    A key loads exactly when all its rows are identical and pass, so the
+    refused rows are the raw rows anti-joined with the loaded keys. Only those
+    few rows need the exact per-key conflict check; a refused row that is
+    neither too long nor in conflict was refused for its missing parent.
+    """
+    refused = flag_too_long(raw, spec).join(loaded.select(spec.key), spec.key, "left_anti")
+    conflicts = (key_verdict(key_aggregates(refused, spec), spec)
+                 .where(F.col("_conflict")).select(spec.key, F.lit(True).alias("_conflict")))
+    return (
+        refused.select(spec.key, "_too_long")
+        .join(conflicts, spec.key, "left")
         .select(
             F.lit(spec.name).alias("table_name"),
             F.col(spec.key).cast("bigint").alias("record_key"),
-            F.when(F.col("_too_long"), F.lit(TOO_LONG)).otherwise(F.col("_reason")).alias("reason"),
+            F.when(F.col("_too_long"), F.lit(TOO_LONG))
+            .when(F.col("_conflict"), F.lit(CONFLICTING_KEY))
+            .otherwise(F.lit(MISSING_PARENT)).alias("reason"),
         )
     )
-    return ScreenedTable(spec, raw, loaded, rejected)
 
 
 @dataclass(frozen=True)
@@ -227,7 +235,8 @@ def reload_bank_dataset(spark: SparkSession, raw_dir: str, warehouse: str | None
         parent = stored[spec.parent].select(SPECS[spec.parent].key) if spec.parent else None
         screened = screen_table(raw[name], spec, parent)
         stored[name] = replace_table(screened.loaded, loaded_table_path(spark, name, warehouse))
-        quarantine = replace_table(screened.rejected, quarantine_path(spark, name, warehouse))
+        quarantine = replace_table(refused_rows(raw[name], spec, stored[name]),
+                                   quarantine_path(spark, name, warehouse))
         counts = [
             raw[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit("rows_read").alias("measure"), "n"),
             stored[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit("rows_loaded").alias("measure"), "n"),
@@ -240,3 +249,57 @@ def reload_bank_dataset(spark: SparkSession, raw_dir: str, warehouse: str | None
             .agg(F.sum("n"))
         )
     return reduce(DataFrame.unionByName, summaries)
+
+
+def raw_snapshot_id(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> str:
+    """A fingerprint of the raw files: path, size and modification time of each.
+
+    Only file metadata is listed on the driver; no data is read.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in TABLE_ORDER:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(raw_dir, name, fmt))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    digest = hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
+    return f"{fmt}-{digest}"
+
+
+def _store_loaded(raw: dict[str, DataFrame], root: str) -> dict[str, ScreenedTable]:
+    """Screen and store the four tables under ``root``, each child against its stored parent."""
+    stored: dict[str, DataFrame] = {}
+    screened: dict[str, ScreenedTable] = {}
+    for name in TABLE_ORDER:
+        spec = SPECS[name]
+        parent = stored[spec.parent].select(SPECS[spec.parent].key) if spec.parent else None
+        screened[name] = screen_table(raw[name], spec, parent)
+        stored[name] = replace_table(screened[name].loaded, os.path.join(root, name))
+    return screened
+
+
+def stored_loaded_tables(spark: SparkSession, raw_dir: str, fmt: str = "parquet",
+                         warehouse: str | None = None) -> BankTables:
+    """The loaded tables of this raw snapshot, stored once in the warehouse and then reused.
+
+    Reports read the loaded tables many times; screening 4 raw tables on every
+    report would repeat the key aggregations and link joins each time. The
+    first call for a snapshot stores the loaded tables (parents first, as the
+    reload does) and marks the snapshot complete; later calls, also from other
+    sessions, read the stored files. New or changed raw files give a new
+    snapshot id, so a stale copy is never used. Reading stored files also cuts
+    the lineage, so a lost executor recomputes from storage, not from raw data.
+    """
+    root = warehouse_path(spark, "loaded-snapshots", raw_snapshot_id(spark, raw_dir, fmt), warehouse=warehouse)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "_COMPLETE"))
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(marker):
+        _store_loaded(read_raw_tables(spark, raw_dir, fmt).by_name(), root)
+        fs.create(marker, True).close()
+    read = {n: spark.read.schema(SPECS[n].schema).parquet(os.path.join(root, n)) for n in TABLE_ORDER}
+    return BankTables(read[CUSTOMERS], read[ACCOUNTS], read[TRANSACTIONS], read[LOANS])
