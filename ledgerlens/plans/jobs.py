@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORTING_DAY
-from ledgerlens.operators import quality, reports, windows
+from ledgerlens.operators import insights, quality, reports, windows
 from ledgerlens.plans.context import BankDataset
 
 
@@ -250,3 +250,20 @@ def dense_rank_by_outflows(spark: SparkSession, raw_dir: str, as_of: date = REPO
 
 def inflow_leaderboard(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     return windows.inflow_leaderboard(_ds(spark, raw_dir, as_of).profile)
+
+
+# ---------------------------------------------------------- further reports
+
+def dormant_accounts(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY,
+                     idle_days: int = insights.DORMANT_DAYS) -> DataFrame:
+    ds = _ds(spark, raw_dir, as_of)
+    return insights.dormant_accounts(ds.accounts, ds.transactions, as_of, idle_days)
+
+
+def loan_payment_burden(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    ds = _ds(spark, raw_dir, as_of)
+    return insights.loan_payment_burden(ds.accounts, ds.transactions, ds.loans, as_of)
+
+
+def segment_churn_matrix(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    return insights.segment_churn_matrix(_ds(spark, raw_dir, as_of).profile)
