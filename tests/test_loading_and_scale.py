@@ -160,3 +160,14 @@ def test_plans_stay_in_the_jvm_and_use_the_intended_operators(spark, data_root):
     from ledgerlens.operators import quality
     assert "LeftAnti" in plan(quality.customers_without_accounts(ds.customers, ds.accounts))
     assert "WindowGroupLimit" in plan(windows.latest_transaction_per_account(ds.transactions))
+
+
+def test_global_ranks_have_no_customer_sized_single_partition_window(spark, data_root):
+    ds = BankDataset(spark, os.path.join(data_root, "sf0.001"))
+    for df in [windows.rank_by_inflows(ds.profile), windows.dense_rank_by_outflows(ds.profile)]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        window_nodes = [line for line in plan.splitlines() if "Window [" in line]
+        unpartitioned = [line for line in window_nodes if "], [], [" in line]
+        # The only unpartitioned window runs over the bounded table of bucket totals.
+        assert unpartitioned and all("_bucket_rows" in line for line in unpartitioned)
+        assert any("], [_bucket" in line for line in window_nodes)

@@ -119,3 +119,18 @@ def test_incremental_load_and_profile_equal_full_rebuild(spark, scratch):
     assert rows_of(profile.collect()) == rows_of(full.collect())
     tiers = {r.Customer_ID: r.Churn_Risk for r in profile.collect()}
     assert tiers == {1: "High", 2: "Low"}
+
+
+def test_incremental_load_ignores_a_redelivered_batch(spark, scratch):
+    root = os.path.join(scratch, "incremental-replay")
+    accounts = spark.createDataFrame([(10, 1), (20, 2)], "Account_ID long, Customer_ID long")
+    empty = spark.createDataFrame([], CUSTOMERS_SCHEMA)
+    loaded = type("Loaded", (), {"accounts": accounts, "customers": empty})()
+    paths = incremental.IncrementalPaths(os.path.join(root, "in"), os.path.join(root, "ck"),
+                                         os.path.join(root, "tables"))
+    deliver(spark, paths.source, FIRST)
+    once = rows_of(incremental.incremental_transaction_load(spark, paths, loaded).collect())
+    deliver(spark, paths.source, FIRST)
+    twice = rows_of(incremental.incremental_transaction_load(spark, paths, loaded).collect())
+    assert once == twice
+    assert [r[0] for r in once] == [1, 2, 3, 4]
