@@ -167,7 +167,12 @@ def test_global_ranks_have_no_customer_sized_single_partition_window(spark, data
     for df in [windows.rank_by_inflows(ds.profile), windows.dense_rank_by_outflows(ds.profile)]:
         plan = df._jdf.queryExecution().executedPlan().toString()
         window_nodes = [line for line in plan.splitlines() if "Window [" in line]
-        unpartitioned = [line for line in window_nodes if "], [], [" in line]
+
+        def unpartitioned(line: str) -> bool:
+            first = line.split("windowspecdefinition(", 1)[1].split(",", 1)[0]
+            return " ASC" in first or " DESC" in first or first.startswith("specifiedwindowframe")
+
+        single = [line for line in window_nodes if unpartitioned(line)]
         # The only unpartitioned window runs over the bounded table of bucket totals.
-        assert unpartitioned and all("_bucket_rows" in line for line in unpartitioned)
-        assert any("], [_bucket" in line for line in window_nodes)
+        assert single and all("_bucket_rows" in line for line in single)
+        assert any("windowspecdefinition(_bucket" in line and not unpartitioned(line) for line in window_nodes)
