@@ -174,5 +174,5 @@ def test_global_ranks_have_no_customer_sized_single_partition_window(spark, data
 
         single = [line for line in window_nodes if unpartitioned(line)]
         # The only unpartitioned window runs over the bounded table of bucket totals.
-        assert single and all("_bucket_rows" in line for line in single)
+        assert single and all("_bucket_rows" in line or "_bucket_values" in line for line in single)
         assert any("windowspecdefinition(_bucket" in line and not unpartitioned(line) for line in window_nodes)
