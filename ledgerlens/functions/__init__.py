@@ -7,7 +7,7 @@ from ledgerlens.functions.flows import (
     outflow_amount,
     signed_amount,
 )
-from ledgerlens.functions.numeric import half_up_mean, half_up_ratio, to_decimal
+from ledgerlens.functions.numeric import half_up_mean, half_up_ratio
 from ledgerlens.functions.text import city_clean, trim_spaces
 
 __all__ = [
@@ -19,7 +19,6 @@ __all__ = [
     "inflow_amount",
     "outflow_amount",
     "signed_amount",
-    "to_decimal",
     "trim_spaces",
     "year_difference",
 ]

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 _WIDE = "decimal(38,0)"
 
 
-def to_decimal(col: Column, precision: int, scale: int) -> Column:
-    return col.cast(f"decimal({precision},{scale})")
-
-
 def half_up_ratio(numerator: Column, denominator: Column, scale: int, precision: int) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``scale`` places.
 

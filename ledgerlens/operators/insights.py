@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import REPORTING_DAY
 from ledgerlens.functions import half_up_ratio, inflow_amount
-from ledgerlens.operators.reports import RISK_ORDER, _risk_position
+from ledgerlens.operators.reports import risk_position
 
 DORMANT_DAYS = 180
 BURDEN_MONTHS = 12
@@ -78,8 +78,8 @@ def segment_churn_matrix(c360: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("Customers_Count"),
              F.sum("Total_Inflows").alias("Total_Inflows"),
              F.sum("Total_Outflows").alias("Total_Outflows"))
-        .orderBy(F.asc_nulls_first("Customer_Segment"), _risk_position(F.col("Churn_Risk")))
+        .orderBy(F.asc_nulls_first("Customer_Segment"), risk_position(F.col("Churn_Risk")))
     )
 
 
-__all__ = ["RISK_ORDER", "dormant_accounts", "loan_payment_burden", "segment_churn_matrix"]
+__all__ = ["dormant_accounts", "loan_payment_burden", "segment_churn_matrix"]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import REPORTING_DAY
-from ledgerlens.functions import direction_is, half_up_mean, inflow_amount, outflow_amount
+from ledgerlens.functions import half_up_mean, inflow_amount, outflow_amount
 
 # Churn rule parameters: an inactive customer with at most LOW_ACTIVITY
 # transactions is high risk; more than IDLE_DAYS without a transaction, or
@@ -185,7 +185,6 @@ __all__ = [
     "churn_risk",
     "customer_360",
     "customer_activity",
-    "direction_is",
     "loan_risk_summary",
     "loan_totals",
     "monthly_customer_transactions",

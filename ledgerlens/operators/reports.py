@@ -30,7 +30,8 @@ WATCHLIST_COLUMNS = [
 ]
 
 
-def _risk_position(col: Column) -> Column:
+def risk_position(col: Column) -> Column:
+    """Sort position of a churn tier: High, Medium, Low, then anything else."""
     expr = None
     for i, tier in enumerate(RISK_ORDER):
         cond = col == F.lit(tier)
@@ -270,7 +271,7 @@ def high_value_customers(c360: DataFrame, min_inflows: float = 5000) -> DataFram
 def churn_watchlist(c360: DataFrame) -> DataFrame:
     """All customers, highest risk first, then longest idle, then id."""
     return c360.select(*WATCHLIST_COLUMNS).orderBy(
-        _risk_position(F.col("Churn_Risk")),
+        risk_position(F.col("Churn_Risk")),
         F.desc_nulls_last("Days_Since_Last_Transaction"),
         F.asc("Customer_ID"),
     )
@@ -306,7 +307,7 @@ def churn_tier_counts(c360: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("Customers_Count"),
              F.sum("Total_Inflows").alias("Total_Inflows"),
              F.sum("Total_Outflows").alias("Total_Outflows"))
-        .orderBy(_risk_position(F.col("Churn_Risk")))
+        .orderBy(risk_position(F.col("Churn_Risk")))
     )
 
 

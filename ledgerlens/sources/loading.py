@@ -38,8 +38,6 @@ TOO_LONG = "too_long"
 CONFLICTING_KEY = "conflicting_key"
 MISSING_PARENT = "missing_parent"
 
-REJECTED_SCHEMA = "table_name string, record_key bigint, reason string"
-
 
 def too_long(spec: TableSpec) -> Column:
     """True when any text column of the row exceeds its declared length."""

@@ -43,19 +43,6 @@ def warehouse_path(spark: SparkSession, *parts: str, warehouse: str | None = Non
     return os.path.join(warehouse_root(spark, warehouse), *parts)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext`` at the shared checkpoint folder from the session conf."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    shared = _conf(spark, CHECKPOINT_CONF)
-    if not shared:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; checkpoints need a shared folder")
-    sc.setCheckpointDir(shared)
-    return sc.getCheckpointDir()
-
-
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` over whatever is stored at ``path`` and return the re-read table.
