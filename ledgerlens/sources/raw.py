@@ -28,7 +28,10 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet"
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
+        # Spaces around values are data here (labels are trimmed by the cleaning).
+        return (reader.option("header", True).option("mode", "FAILFAST")
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .csv(path))
     if fmt == "json":
         return reader.option("mode", "FAILFAST").json(path)
     raise ValueError(f"unsupported raw format: {fmt}")

@@ -176,3 +176,27 @@ def test_global_ranks_have_no_customer_sized_single_partition_window(spark, data
         # The only unpartitioned window runs over the bounded table of bucket totals.
         assert single and all("_bucket_rows" in line or "_bucket_values" in line for line in single)
         assert any("windowspecdefinition(_bucket" in line and not unpartitioned(line) for line in window_nodes)
+
+
+def test_csv_source_round_trip_and_failfast(spark, scratch, data_root):
+    from ledgerlens.sources.raw import read_raw
+
+    parquet_dir = os.path.join(data_root, "sf0.001")
+    csv_dir = os.path.join(scratch, "csv-raw")
+    original = read_raw(spark, parquet_dir, "bank_loans")
+    (original.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(os.path.join(csv_dir, "bank_loans.csv")))
+    again = read_raw(spark, csv_dir, "bank_loans", fmt="csv")
+    assert again.schema == original.schema
+    assert rows_of(again.collect()) == rows_of(original.collect())
+
+    # A made-up file with a malformed date must stop the load.
+    bad_dir = os.path.join(scratch, "csv-bad")
+    os.makedirs(os.path.join(bad_dir, "bank_loans.csv"), exist_ok=True)
+    with open(os.path.join(bad_dir, "bank_loans.csv", "part-0.csv"), "w") as f:
+        f.write("Loan_ID,Customer_ID,Loan_Type,Loan_Amount,Interest_Rate,Start_Date,End_Date,Loan_Status,"
+                "Monthly_Installment\n1,1,Cash,100.00,5.00,not-a-date,,Active,1.00\n")
+    import pytest
+    with pytest.raises(Exception):
+        read_raw(spark, bad_dir, "bank_loans", fmt="csv").collect()
