@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -287,17 +288,28 @@ def stored_loaded_tables(spark: SparkSession, raw_dir: str, fmt: str = "parquet"
     Reports read the loaded tables many times; screening 4 raw tables on every
     report would repeat the key aggregations and link joins each time. The
     first call for a snapshot stores the loaded tables (parents first, as the
-    reload does) and marks the snapshot complete; later calls, also from other
-    sessions, read the stored files. New or changed raw files give a new
-    snapshot id, so a stale copy is never used. Reading stored files also cuts
+    reload does) in a staging folder and publishes it with one rename; later
+    calls, also from other sessions, read the stored files. New or changed raw
+    files give a new snapshot id, so a stale copy is never used. Reading stored files also cuts
     the lineage, so a lost executor recomputes from storage, not from raw data.
     """
     root = warehouse_path(spark, "loaded-snapshots", raw_snapshot_id(spark, raw_dir, fmt), warehouse=warehouse)
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "_COMPLETE"))
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(marker):
-        _store_loaded(read_raw_tables(spark, raw_dir, fmt).by_name(), root)
-        fs.create(marker, True).close()
-    read = {n: spark.read.schema(SPECS[n].schema).parquet(os.path.join(root, n)) for n in TABLE_ORDER}
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    final = hadoop_path(root)
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    location = root
+    if not fs.exists(hadoop_path(root, "_COMPLETE")):
+        # Build in a private staging folder and publish it with one rename, so
+        # concurrent first readers never see or overwrite a half-written copy.
+        staging = f"{root}.staging-{uuid.uuid4().hex}"
+        _store_loaded(read_raw_tables(spark, raw_dir, fmt).by_name(), staging)
+        fs.create(hadoop_path(staging, "_COMPLETE"), True).close()
+        published = not fs.exists(final) and fs.rename(hadoop_path(staging), final)
+        if published or fs.exists(hadoop_path(root, "_COMPLETE")):
+            if not published:
+                fs.delete(hadoop_path(staging), True)
+        else:
+            location = staging
+    read = {n: spark.read.schema(SPECS[n].schema).parquet(os.path.join(location, n)) for n in TABLE_ORDER}
     return BankTables(read[CUSTOMERS], read[ACCOUNTS], read[TRANSACTIONS], read[LOANS])
