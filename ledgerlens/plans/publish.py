@@ -18,7 +18,7 @@ from ledgerlens.operators import quality, reports
 from ledgerlens.plans.context import BankDataset
 from ledgerlens.schemas import SPECS, TABLE_ORDER
 from ledgerlens.sources import loading
-from ledgerlens.sources.storage import replace_table, warehouse_path
+from ledgerlens.sources.storage import replace_table, replace_tables, warehouse_path
 
 VIEW_NAMES = [
     "vw_clean_customers", "vw_clean_accounts", "vw_clean_transactions", "vw_clean_loans",
@@ -36,12 +36,9 @@ def rejected_rows(spark: SparkSession, raw_dir: str, warehouse: str | None = Non
     """Write every refused raw row, with its reason, to the quarantine folders; read them back."""
     ds = BankDataset(spark, raw_dir)
     raw, loaded = ds.raw.by_name(), ds.loaded.by_name()
-    stored = [
-        replace_table(loading.refused_rows(raw[name], SPECS[name], loaded[name]),
-                      loading.quarantine_path(spark, name, warehouse))
-        for name in TABLE_ORDER
-    ]
-    return reduce(DataFrame.unionByName, stored)
+    outputs = {loading.quarantine_path(spark, name, warehouse):
+               loading.refused_rows(raw[name], SPECS[name], loaded[name]) for name in TABLE_ORDER}
+    return reduce(DataFrame.unionByName, replace_tables(outputs).values())
 
 
 def register_views(ds: BankDataset) -> list[str]:
@@ -106,9 +103,9 @@ def data_quality_audit(spark: SparkSession, raw_dir: str, as_of: date = REPORTIN
 
     The audit only reports: nothing is filtered or stopped by its findings.
     """
-    counts = []
-    for name, offenders in quality_checks(BankDataset(spark, raw_dir, as_of)).items():
-        stored = replace_table(offenders, warehouse_path(spark, "audit", name, warehouse=warehouse))
-        counts.append(stored.agg(F.count(F.lit(1)).alias("offenders"))
-                      .select(F.lit(name).alias("check_name"), "offenders"))
+    checks = quality_checks(BankDataset(spark, raw_dir, as_of))
+    paths = {name: warehouse_path(spark, "audit", name, warehouse=warehouse) for name in checks}
+    stored = replace_tables({paths[name]: offenders for name, offenders in checks.items()})
+    counts = [stored[paths[name]].agg(F.count(F.lit(1)).alias("offenders"))
+              .select(F.lit(name).alias("check_name"), "offenders") for name in checks]
     return reduce(DataFrame.unionByName, counts)

@@ -10,6 +10,7 @@ a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +56,14 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return df.sparkSession.read.format(fmt).load(path)
+
+
+def replace_tables(outputs: dict[str, DataFrame], fmt: str = "parquet", parallel_jobs: int = 4) -> dict[str, DataFrame]:
+    """Write several independent tables at once (one Spark job per table) and re-read them.
+
+    Spark runs jobs submitted from different threads concurrently, so small
+    outputs do not leave the cluster idle while they are written one by one.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        futures = {path: pool.submit(replace_table, df, path, fmt) for path, df in outputs.items()}
+        return {path: future.result() for path, future in futures.items()}
