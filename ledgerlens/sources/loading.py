@@ -10,10 +10,9 @@ A raw row is refused when, in this order:
 Identical copies of an accepted row load once. Values are stored as delivered.
 
 Design for scale. Each table is screened with one aggregation on its key:
-per column ``min``, ``max`` and the non-null count. A key's rows are identical
-exactly when every column is constant, which is when ``min <=> max`` and the
-non-null count is 0 or the row count; the loaded row is then the per-column
-``min``. The aggregation combines map-side, so a key repeated on a third of the
+the smallest and largest row (as structs, under Spark's total order where
+nulls equal nulls). A key's rows are identical exactly when the two are equal,
+and the loaded row is then that struct. The aggregation combines map-side, so a key repeated on a third of the
 rows still reduces to one row per task before the shuffle. A key loads exactly
 when all its rows are identical and pass, so the refused rows are the raw
 rows whose key did not load (an anti join); only those few rows need the exact
@@ -35,6 +34,10 @@ from ledgerlens.schemas import ACCOUNTS, CUSTOMERS, LOANS, SPECS, TABLE_ORDER, T
 from ledgerlens.sources.raw import RawTables, read_raw_tables, table_path
 from ledgerlens.sources.storage import replace_table, warehouse_path
 
+# Part of every stored snapshot's id: raise it when the screening rules change,
+# so snapshots built under earlier rules are not reused.
+SCREENING_RULES_VERSION = 2
+
 TOO_LONG = "too_long"
 CONFLICTING_KEY = "conflicting_key"
 MISSING_PARENT = "missing_parent"
@@ -58,46 +61,34 @@ class ScreenedTable:
 
 
 def key_aggregates(flagged: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per key: copies, any copy too long, and per column min, max and non-null count.
-
-    ``flagged`` holds the table's columns and ``_too_long``. The aggregates are
-    mergeable: :func:`merge_key_aggregates` combines those of several batches
-    into the aggregates of their union.
+    """Per key: copies, any copy too long, and the smallest and largest row.
+
+    ``flagged`` holds the table's columns and ``_too_long``. Rows are compared
+    as structs of all non-key columns under Spark's total order, in which nulls
+    are equal to each other and smaller than any value; a key's rows are all
+    identical exactly when its smallest and largest row are equal. The
+    aggregates are mergeable: :func:`merge_key_aggregates` combines those of
+    several batches into the aggregates of their union.
     """
-    others = [c for c in spec.columns if c != spec.key]
-    aggs = [F.count(F.lit(1)).alias("_copies"), F.max("_too_long").alias("_too_long")]
-    for c in others:
-        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"),
-                 F.count(c).alias(f"_n_{c}")]
-    return flagged.groupBy(spec.key).agg(*aggs)
+    row = F.struct(*[c for c in spec.columns if c != spec.key])
+    return flagged.groupBy(spec.key).agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("_too_long").alias("_too_long"),
+        F.min(row).alias("_lo"), F.max(row).alias("_hi"))
 
 
 def merge_key_aggregates(aggregates: DataFrame, spec: TableSpec) -> DataFrame:
     """Combine several rows of :func:`key_aggregates` per key into one."""
-    others = [c for c in spec.columns if c != spec.key]
-    aggs = [F.sum("_copies").alias("_copies"), F.max("_too_long").alias("_too_long")]
-    for c in others:
-        aggs += [F.min(f"_min_{c}").alias(f"_min_{c}"), F.max(f"_max_{c}").alias(f"_max_{c}"),
-                 F.sum(f"_n_{c}").alias(f"_n_{c}")]
-    return aggregates.groupBy(spec.key).agg(*aggs)
+    return aggregates.groupBy(spec.key).agg(
+        F.sum("_copies").alias("_copies"), F.max("_too_long").alias("_too_long"),
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
 
 
 def key_verdict(stats: DataFrame, spec: TableSpec) -> DataFrame:
-    """From key aggregates: copies, too-long flag, conflict flag and the row's values.
-
-    A key's rows are identical exactly when each column is constant: equal
-    min and max, and either no or only non-null values.
-    """
+    """From key aggregates: copies, too-long flag, conflict flag and the row's values."""
     others = [c for c in spec.columns if c != spec.key]
-    constant = [
-        F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}"))
-        & ((F.col(f"_n_{c}") == 0) | (F.col(f"_n_{c}") == F.col("_copies")))
-        for c in others
-    ]
-    same = reduce(lambda a, b: a & b, constant, F.lit(True))
     return stats.select(
-        spec.key, "_copies", "_too_long", (~same).alias("_conflict"),
-        *[F.col(f"_min_{c}").alias(c) for c in others],
+        spec.key, "_copies", "_too_long", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"),
+        *[F.col("_lo").getField(c).alias(c) for c in others],
     )
 
 
@@ -251,7 +242,7 @@ def reload_bank_dataset(spark: SparkSession, raw_dir: str, warehouse: str | None
 
 
 def raw_snapshot_id(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> str:
-    """A fingerprint of the raw files: path, size and modification time of each.
+    """A fingerprint of the raw files (path, size, modification time) and the rules version.
 
     Only file metadata is listed on the driver; no data is read.
     """
@@ -265,6 +256,7 @@ def raw_snapshot_id(spark: SparkSession, raw_dir: str, fmt: str = "parquet") ->
         while files.hasNext():
             status = files.next()
             entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    entries.append(f"rules|{SCREENING_RULES_VERSION}")
     digest = hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
     return f"{fmt}-{digest}"
 

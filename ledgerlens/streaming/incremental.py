@@ -5,9 +5,9 @@ query picks them up (one or more files per micro-batch, restartable from its
 checkpoint) and merges each micro-batch into stored tables:
 
 * ``key_stats``: per Transaction_ID the mergeable key aggregates of every raw
-  row seen so far (copies, too-long flag, per-column min, max and non-null
-  count). They decide exactly as a full reload would whether a key's rows all
-  agree, whatever split and order the rows arrive in;
+  row seen so far (copies, too-long flag, smallest and largest row). They
+  decide exactly as a full reload would whether a key's rows all agree,
+  whatever split and order the rows arrive in;
 * ``transactions``: the loaded rows, one per key, raw values. A key whose rows
   start to disagree in a later batch is removed;
 * ``quarantine``: refused keys with their reason and copy count.
@@ -54,14 +54,12 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 def _stats_schema() -> T.StructType:
-    fields = [T.StructField(KEY, T.LongType()), T.StructField("_copies", T.LongType()),
-              T.StructField("_too_long", T.BooleanType())]
-    for f in TRANSACTIONS_SCHEMA.fields:
-        if f.name == KEY:
-            continue
-        fields += [T.StructField(f"_min_{f.name}", f.dataType), T.StructField(f"_max_{f.name}", f.dataType),
-                   T.StructField(f"_n_{f.name}", T.LongType())]
-    return T.StructType(fields)
+    row = T.StructType([f for f in TRANSACTIONS_SCHEMA.fields if f.name != KEY])
+    return T.StructType([
+        T.StructField(KEY, T.LongType()), T.StructField("_copies", T.LongType()),
+        T.StructField("_too_long", T.BooleanType()),
+        T.StructField("_lo", row), T.StructField("_hi", row),
+    ])
 
 
 PROFILE_SCHEMA = T.StructType([
