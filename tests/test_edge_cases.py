@@ -258,3 +258,32 @@ def test_volume_concentration_top_share(spark, share, expected_k):
     assert (row.Customers_Count, row.Top_Customers, row.Total_Volume) == (11, expected_k, D("55.00"))
     assert row.Top_Volume == D(top)
     assert row.Top_Share_Pct == (D(100 * top) / D(55)).quantize(D("0.01"), rounding="ROUND_HALF_UP")
+
+
+def test_dormant_accounts_and_payment_burden(spark):
+    from ledgerlens.operators import insights
+
+    acct = cleaning.clean_accounts(accounts(spark, [
+        (10, 1, "Personal", date(2020, 1, 1), None, "PLN", " open "),
+        (11, 1, "Savings", date(2020, 1, 1), None, "PLN", "Open"),
+        (12, 1, "Savings", date(2020, 1, 1), None, "PLN", "Open"),
+        (13, 2, "Savings", date(2020, 1, 1), date(2021, 1, 1), "PLN", "Closed"),
+    ]), AS_OF)
+    t = cleaning.clean_transactions(transactions(spark, [
+        txn(1, 10, date(2025, 10, 3), D("100.00"), "In"),    # 180 days before: not dormant
+        txn(2, 11, date(2025, 10, 2), D("200.00"), "In"),    # 181 days before: dormant
+        txn(3, 13, date(2020, 6, 1), D("5.00"), "In"),
+    ]))
+    dormant = {r.Account_ID: r.Days_Since_Last_Transaction
+               for r in insights.dormant_accounts(acct, t, AS_OF).collect()}
+    assert dormant == {11: 181, 12: None}
+
+    lns = cleaning.clean_loans(loans(spark, [
+        (1, 1, "Cash", D("1000.00"), D("5.00"), date(2024, 1, 1), None, "Active", D("50.00")),
+        (2, 1, "Car", D("1000.00"), D("5.00"), date(2024, 1, 1), None, "Closed", D("70.00")),
+        (3, 2, "Cash", D("1000.00"), D("5.00"), date(2024, 1, 1), None, "active", D("10.00")),
+    ]), AS_OF)
+    burden = {r.Customer_ID: (r.Active_Loans, r.Monthly_Instalments, r.Recent_Inflows, r.Burden_Pct)
+              for r in insights.loan_payment_burden(acct, t, lns, AS_OF).collect()}
+    # Customer 1: 300.00 of inflows over 12 months -> 25.00 a month; 50.00 / 25.00 = 200%.
+    assert burden == {1: (1, D("50.00"), D("300.00"), D("200.00")), 2: (1, D("10.00"), D("0.00"), None)}
