@@ -15,27 +15,32 @@ BITS_PER_ROW = 16
 
 
 def _positions(h: Column, bits: int) -> list[Column]:
-    """Two places in the filter for a 64-bit hash."""
-    return [F.pmod(part, F.lit(bits)) for part in (h, F.shiftrightunsigned(h, 32))]
+    """Two places in the filter, from 1 on, for a 64-bit hash."""
+    return [F.pmod(part, F.lit(bits)) + 1 for part in (h, F.shiftrightunsigned(h, 32))]
 
 
-def bloom_filter(hashes: DataFrame, column: str, rows: int, times: int = 1) -> Callable[[Column], Column]:
-    """A test that is true for every 64-bit hash that ``column`` holds at least ``times`` times.
-
-    It is also true for a small share of the others. The filter grows with
-    ``rows`` up to ``MAX_FILTER_BITS``; past a sixteenth as many rows that share grows.
-    """
+def bloom_bitmaps(hashes: DataFrame, column: str, rows: int, times: int = 1) -> tuple[DataFrame, int]:
+    """The filter's bitmaps by ``bucket``, from 1 on, without empty ones, and its number of bits."""
     bits = BITMAP_BITS
     while bits < min(rows * BITS_PER_ROW, MAX_FILTER_BITS):
         bits *= 2
-    bitmaps = (
+    return (
         hashes.select(F.explode(F.array(*_positions(F.col(column), bits))).alias("bit"))
         .groupBy("bit").agg(F.count(F.lit(1)).alias("hits")).where(F.col("hits") >= times)
         .groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap"))
-    )
-    # Buckets are numbered from 1; one without a bit gets an empty bitmap.
-    numbers = F.sequence(F.lit(1).cast("long"), F.lit(bits // BITMAP_BITS + 1).cast("long"))
+    ), bits
+
+
+def bloom_filter(hashes: DataFrame, column: str, rows: int, times: int = 1) -> Callable[[Column], Column]:
+    """A test that is true for every 64-bit hash that ``column`` holds at least ``times`` times.
+
+    It is also true for a small share of the others. The filter grows with
+    ``rows`` up to ``MAX_FILTER_BITS``; past a sixteenth as many rows that share grows.
+    """
+    bitmaps, bits = bloom_bitmaps(hashes, column, rows, times)
+    # A bucket without a bit gets an empty bitmap.
+    numbers = F.sequence(F.lit(1).cast("long"), F.lit(bits // BITMAP_BITS).cast("long"))
     stored = (
         bitmaps.agg(F.map_from_entries(F.collect_list(F.struct("bucket", "bitmap"))).alias("found"))
         .select(F.transform(numbers, lambda b: F.coalesce(F.element_at("found", b), F.lit(bytearray()))))

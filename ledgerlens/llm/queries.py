@@ -8,13 +8,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import credentials, exact_dedup, mixing, near_dedup, packing, pii, quality, warc
+from ledgerlens.llm import credentials, exact_dedup, mixing, near_dedup, packing, passages, pii, quality, warc
 from ledgerlens.llm.shared import shared_folder
 from ledgerlens.llm.text import spans_as_text
 from ledgerlens.llm.token_totals import TokenTotals, count_tokens
 
 SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS = 3
+REPEATED_WORDS = 20
 SOURCE_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
 TOKENIZER = "word_bpe_49k"
@@ -92,6 +93,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("failed").alias("base_failed"), "kept", "probability")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document occurs earlier in runs of 20 words, and a hash of the rest."""
+    return passages.remove_repeats(_table(spark, folder, "documents"), REPEATED_WORDS).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return _with_digest(pii.personal_data(_table(spark, folder, "documents")), ("email", "ip", "card", "phone"))

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-import numpy as np
+from array import array
+
 from tokenizers import Tokenizer
 
-_SENTENCE_ENDS = {b".", b",", b"!", b"?", b";", b":"}
+#: How byte-level tokenizers write the bytes that have no printable Latin-1 character: code points from 256 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_AS_CHARACTER = {byte: 256 + i for i, byte in enumerate(_UNPRINTABLE)}
+_LAST_LATIN = "\u024F"
+#: Without the apostrophe, which may belong to a piece with letters.
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordTokenizer(dict):
-    """Token ids (little-endian, 32 bits each) by word, for tokenizers that drop white space.
+    """Token ids (32 bits each) by word, for byte-level tokenizers that drop white space.
 
-    Such a tokenizer gives a text the ids of its words one after another. The
-    memory is emptied when it holds ``MOST_WORDS`` words, and long words are not kept.
-    The tokenizer must ignore the case of A-Z.
+    Such a tokenizer gives a text the ids of its words one after another. It must ignore
+    case and keep letters together. The memory is emptied when it holds
+    ``MOST_WORDS`` words, and long words are not kept.
     """
 
-    MOST_WORDS = 600_000
+    MOST_WORDS = 1_000_000
     LONGEST_KEPT = 40
     _by_file: dict[str, WordTokenizer] = {}
 
@@ -32,17 +38,28 @@ class WordTokenizer(dict):
         return cls._by_file[definition]
 
     def __missing__(self, word: bytes) -> bytes:
-        # A letter and a sentence mark are always split, so the word may be known without it.
-        if word[-1:] in _SENTENCE_ENDS and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+        # Letters and the marks after them are separate pieces, so either may be known already.
+        before = word.rstrip(_MARKS)
+        if before and before != word and before.decode()[-1].isalpha():
+            ids = self[before] + self[word[len(before):]]
         else:
-            ids = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self._encode(word)).tobytes()
         if len(word) <= self.LONGEST_KEPT:
             if len(self) >= self.MOST_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+    def _encode(self, word: bytes) -> list[int]:
+        # Latin letters form one piece, so the steps that find the pieces can be left out.
+        if word.isalpha():
+            return [token.id for token in self._tokenizer.model.tokenize(word.decode())]
+        text = word.decode()
+        if text.isalpha() and max(text) <= _LAST_LATIN and "\u0130" not in text:
+            piece = text.lower().encode().decode("latin-1").translate(_AS_CHARACTER)
+            return [token.id for token in self._tokenizer.model.tokenize(piece)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def ids(self, text: bytes) -> bytes:
         """The token ids of a UTF-8 text."""
         return b"".join(map(self.__getitem__, text.lower().split()))
