@@ -29,14 +29,15 @@ from ledgerlens.llm.bloom import BITMAP_BITS, bloom_bitmaps, bloom_filter
 from ledgerlens.llm.fm_index import FMIndex
 from ledgerlens.llm.shared import give_back, saved
 
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 5
 #: Passages searched together.
 PASSAGES_AT_ONCE = 50_000
 
 
 def word_codes(text: bytes) -> np.ndarray:
     """A 32-bit hash for each word of a UTF-8 text."""
-    return np.array([xxhash.xxh32_intdigest(w) for w in text.split()], np.uint32)
+    tokens = text.split()
+    return np.fromiter(map(xxhash.xxh32_intdigest, tokens), np.uint32, len(tokens))
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
