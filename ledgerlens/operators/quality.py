@@ -21,16 +21,16 @@ from ledgerlens.sources.raw import RawTables
 def key_violations(raw: DataFrame, table: str) -> DataFrame:
     """Key values on two or more raw rows (or null), with row and version counts.
 
-    Identical rows are first collapsed with their multiplicity (one hash
-    aggregation over all columns, combined map-side), so the per-key step
-    counts versions without a distinct aggregate.
+    Counting by key shuffles keys only. Whole rows are compared just for the
+    repeated keys, identical ones collapsed with their multiplicity first.
     """
     spec = SPECS[table]
-    versions = raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = (raw.groupBy(F.col(spec.key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+                .where((F.col("_n") > 1) | F.col("_key").isNull()).select("_key"))
+    versions = raw.join(repeated, F.col(spec.key).eqNullSafe(F.col("_key")), "left_semi").groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(spec.key)
         .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where((F.col("row_count") > 1) | F.col(spec.key).isNull())
         .select(
             F.lit(table).alias("table_name"),
             F.col(spec.key).cast("bigint").alias("key_value"),
@@ -128,11 +128,15 @@ TRANSACTION_CONTENT = [
 def repeated_transaction_content(transactions: DataFrame) -> DataFrame:
     """Loaded transactions that repeat an earlier one in every column but the id.
 
-    Each repeated row is reported with the smallest id of its group. Groups are
-    found by one aggregation over the content columns; only groups with
-    repeats are joined back (null-safe) to list their rows, so a large group
-    never has to be sorted or held by one task.
+    Each repeated row is reported with the smallest id of its group. Counting
+    by a hash of the content finds the few rows that may be repeated; only
+    those are grouped by their whole content, and groups with repeats are joined
+    back (null-safe), so a large group never has to be sorted or held by one task.
     """
+    content = F.xxhash64(*TRANSACTION_CONTENT)
+    candidates = (transactions.groupBy(content.alias("_content")).agg(F.count(F.lit(1)).alias("_n"))
+                  .where("_n > 1").select("_content"))
+    transactions = transactions.join(candidates, content == F.col("_content"), "left_semi")
     groups = (
         transactions.groupBy(*TRANSACTION_CONTENT)
         .agg(F.min("Transaction_ID").alias("Original_Transaction_ID"),

@@ -34,17 +34,15 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(DEFAULT_BUCKETS, min(configured, MAX_BUCKETS))
 
 
-def _bounds_at_or_below(bounds: Column, v: Column, lo: int, hi: int) -> Column:
-    """How many of the ascending ``bounds`` are <= ``v``, known to lie in [lo, hi].
+def _bounds_at_or_below(bounds: Column, v: Column, count: int) -> Column:
+    """How many of the ``count`` ascending ``bounds`` are <= ``v``.
 
-    A binary search written as nested conditions: log2(buckets) comparisons per
-    value, all JVM-side.
+    A binary search that folds over its step widths, so the plan stays the same size
+    however many bounds there are.
     """
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(F.element_at(bounds, mid) <= v, _bounds_at_or_below(bounds, v, mid, hi)) \
-        .otherwise(_bounds_at_or_below(bounds, v, lo, mid - 1))
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(count.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        (found + step <= count) & (F.get(bounds, found + step - 1) <= v), found + step).otherwise(found))
 
 
 def value_positions(df: DataFrame, value: str, buckets: int | None = None) -> DataFrame:
@@ -66,7 +64,7 @@ def value_positions(df: DataFrame, value: str, buckets: int | None = None) -> Da
     # The bounds are attached once as a column, so the subquery runs once; the
     # binary search then reads that column. Larger values get smaller bucket
     # numbers; null values come last.
-    bucket = F.when(v.isNull(), F.lit(1)).otherwise(-_bounds_at_or_below(F.col("_bounds"), v, 0, p - 1))
+    bucket = F.when(v.isNull(), F.lit(1)).otherwise(-_bounds_at_or_below(F.col("_bounds"), v, p - 1))
     tagged = counts.withColumn("_bounds", bounds).withColumn("_bucket", bucket).drop("_bounds")
 
     totals = tagged.groupBy("_bucket").agg(

@@ -150,14 +150,13 @@ def monthly_active_customers(txn: DataFrame, acct: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(txn: DataFrame, acct: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_active_customers(txn: DataFrame, acct: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct customers and accounts per month (HyperLogLog++ sketches).
 
     Sketches merge map-side, so each month costs a fixed-size buffer per task
-    however many accounts and customers it has.
+    however many accounts and customers it has, and no distinct step comes first.
     """
-    pairs = txn.select("Account_ID", "Transaction_Month").where(F.col("Account_ID").isNotNull()).distinct()
-    owned = pairs.join(acct.select("Account_ID", "Customer_ID"), "Account_ID")
+    owned = txn.select("Account_ID", "Transaction_Month").join(acct.select("Account_ID", "Customer_ID"), "Account_ID")
     return owned.groupBy("Transaction_Month").agg(
         F.approx_count_distinct("Customer_ID", rsd).cast("double").alias("Active_Customers_Estimate"),
         F.approx_count_distinct("Account_ID", rsd).cast("double").alias("Active_Accounts_Estimate"),
@@ -218,14 +217,13 @@ def city_loan_totals(cust: DataFrame, loan: DataFrame) -> DataFrame:
     )
 
 
-def approx_city_customer_counts(cust: DataFrame, loan: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_city_customer_counts(cust: DataFrame, loan: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct customers and borrowers per home city (HyperLogLog++)."""
-    borrowers = loan.select("Customer_ID").where(F.col("Customer_ID").isNotNull()).distinct() \
-        .withColumn("_borrower", F.lit(True))
-    joined = cust.select("Customer_ID", "City_Clean").join(borrowers, "Customer_ID", "left")
+    borrowers = loan.select(F.col("Customer_ID").alias("_borrower"))
+    joined = cust.select("Customer_ID", "City_Clean").join(borrowers, F.col("Customer_ID") == F.col("_borrower"), "left")
     return joined.groupBy("City_Clean").agg(
         F.approx_count_distinct("Customer_ID", rsd).cast("double").alias("Customers_Estimate"),
-        F.approx_count_distinct(F.when(F.col("_borrower"), F.col("Customer_ID")), rsd)
+        F.approx_count_distinct("_borrower", rsd)
         .cast("double").alias("Borrowers_Estimate"),
     )
 

@@ -42,16 +42,22 @@ def clean_loans(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY)
 
 # ------------------------------------------------------------------------ marts
 
+def _published(mart: DataFrame, view: str) -> DataFrame:
+    """The mart, after registering it as a temporary view for ad hoc SQL."""
+    mart.createOrReplaceTempView(view)
+    return mart
+
+
 def customer_360(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
-    return _ds(spark, raw_dir, as_of).profile
+    return _published(_ds(spark, raw_dir, as_of).profile, "vw_customer_360")
 
 
 def monthly_customer_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _ds(spark, raw_dir).monthly_customer
+    return _published(_ds(spark, raw_dir).monthly_customer, "vw_monthly_customer_transactions")
 
 
 def loan_risk_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _ds(spark, raw_dir).loan_risk
+    return _published(_ds(spark, raw_dir).loan_risk, "vw_loan_risk_summary")
 
 
 # --------------------------------------------------------------- quality checks

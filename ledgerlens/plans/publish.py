@@ -36,9 +36,11 @@ def rejected_rows(spark: SparkSession, raw_dir: str, warehouse: str | None = Non
     """Write every refused raw row, with its reason, to the quarantine folders; read them back."""
     ds = BankDataset(spark, raw_dir)
     raw, loaded = ds.raw.by_name(), ds.loaded.by_name()
-    outputs = {loading.quarantine_path(spark, name, warehouse):
-               loading.refused_rows(raw[name], SPECS[name], loaded[name]) for name in TABLE_ORDER}
-    return reduce(DataFrame.unionByName, replace_tables(outputs).values())
+    paths = {name: loading.quarantine_path(spark, name, warehouse) for name in TABLE_ORDER}
+    stored = replace_tables({path: loading.refused_records(raw[name], SPECS[name], loaded[name])
+                             for name, path in paths.items()})
+    return reduce(DataFrame.unionByName,
+                  [loading.describe_refused(stored[path], SPECS[name]) for name, path in paths.items()])
 
 
 def register_views(ds: BankDataset) -> list[str]:

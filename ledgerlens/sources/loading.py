@@ -124,7 +124,17 @@ def screen_table(raw: DataFrame, spec: TableSpec, parent_keys: DataFrame | None
 
 
 def refused_rows(raw: DataFrame, spec: TableSpec, loaded: DataFrame) -> DataFrame:
-    """Every raw row whose key did not load, with the first rule it breaks.
+    """Table, key and reason of every row that :func:`refused_records` gives."""
+    return describe_refused(refused_records(raw, spec, loaded), spec)
+
+
+def describe_refused(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Refused records of one table in the columns that all tables share."""
+    return records.select(F.lit(spec.name).alias("table_name"), F.col(spec.key).cast("bigint").alias("record_key"), "reason")
+
+
+def refused_records(raw: DataFrame, spec: TableSpec, loaded: DataFrame) -> DataFrame:
+    """Every raw row whose key did not load, whole, with the first rule it breaks as ``reason``.
 
     A key loads exactly when all its rows are identical and pass, so the
     refused rows are the raw rows anti-joined with the loaded keys. Only those
@@ -135,11 +145,9 @@ def refused_rows(raw: DataFrame, spec: TableSpec, loaded: DataFrame) -> DataFram
     conflicts = (key_verdict(key_aggregates(refused, spec), spec)
                  .where(F.col("_conflict")).select(spec.key, F.lit(True).alias("_conflict")))
     return (
-        refused.select(spec.key, "_too_long")
-        .join(conflicts, spec.key, "left")
+        refused.join(conflicts, spec.key, "left")
         .select(
-            F.lit(spec.name).alias("table_name"),
-            F.col(spec.key).cast("bigint").alias("record_key"),
+            *spec.columns,
             F.when(F.col("_too_long"), F.lit(TOO_LONG))
             .when(F.col("_conflict"), F.lit(CONFLICTING_KEY))
             .otherwise(F.lit(MISSING_PARENT)).alias("reason"),
@@ -225,7 +233,7 @@ def reload_bank_dataset(spark: SparkSession, raw_dir: str, warehouse: str | None
         parent = stored[spec.parent].select(SPECS[spec.parent].key) if spec.parent else None
         screened = screen_table(raw[name], spec, parent)
         stored[name] = replace_table(screened.loaded, loaded_table_path(spark, name, warehouse))
-        quarantine = replace_table(refused_rows(raw[name], spec, stored[name]),
+        quarantine = replace_table(refused_records(raw[name], spec, stored[name]),
                                    quarantine_path(spark, name, warehouse))
         counts = [
             raw[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit("rows_read").alias("measure"), "n"),

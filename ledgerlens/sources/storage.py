@@ -54,8 +54,10 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    # Text formats carry no types, so column names go in a header and types come from the rows written.
+    writer.option("header", True).save(path)
+    reader = df.sparkSession.read.format(fmt).option("header", True)
+    return (reader if fmt == "parquet" else reader.schema(df.schema)).load(path)
 
 
 def replace_tables(outputs: dict[str, DataFrame], fmt: str = "parquet", parallel_jobs: int = 4) -> dict[str, DataFrame]:

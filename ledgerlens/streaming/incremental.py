@@ -152,7 +152,7 @@ def _raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 def start_transaction_load(spark: SparkSession, paths: IncrementalPaths, loaded: BankTables,
                            available_now: bool = True,
-                           max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start merging arriving transaction files into the stored loaded table."""
     load = TransactionLoad(spark, paths.tables, loaded.accounts)
 
@@ -168,7 +168,7 @@ def start_transaction_load(spark: SparkSession, paths: IncrementalPaths, loaded:
 
 
 def incremental_transaction_load(spark: SparkSession, paths: IncrementalPaths, loaded: BankTables,
-                                 max_files_per_trigger: int | None = 1) -> DataFrame:
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge every arrived file and return the stored loaded transactions."""
     start_transaction_load(spark, paths, loaded, True, max_files_per_trigger).awaitTermination()
     return TransactionLoad(spark, paths.tables, loaded.accounts).loaded.read()
@@ -214,7 +214,7 @@ class ProfileRefresh:
 
 def start_customer_360_refresh(spark: SparkSession, paths: IncrementalPaths, loaded: BankTables,
                                as_of: date = REPORTING_DAY, available_now: bool = True,
-                               max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Merge arriving transactions and refresh the profiles of the customers they touch."""
     load = TransactionLoad(spark, paths.tables, loaded.accounts)
     refresh = ProfileRefresh(spark, paths.tables, loaded, as_of)
@@ -234,7 +234,7 @@ def start_customer_360_refresh(spark: SparkSession, paths: IncrementalPaths, loa
 
 
 def incremental_customer_360(spark: SparkSession, paths: IncrementalPaths, loaded: BankTables,
-                             as_of: date = REPORTING_DAY, max_files_per_trigger: int | None = 1) -> DataFrame:
+                             as_of: date = REPORTING_DAY, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge every arrived file, refresh affected profiles, return the stored profile."""
     start_customer_360_refresh(spark, paths, loaded, as_of, True, max_files_per_trigger).awaitTermination()
     return ProfileRefresh(spark, paths.tables, loaded, as_of).profile.read()
