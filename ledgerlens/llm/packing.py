@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tokens import WordTokenizer
 
 #: Pieces packed together. More give fuller sequences, fewer less memory and more tasks.
-BLOCK_PIECES = 20_000
+BLOCK_PIECES = 10_000
 #: Underfull sequences that the local search looks at when it places one document.
 NEIGHBOURS = 64
 SEPARATOR = b"\0\0\0\0"

@@ -22,7 +22,7 @@ class WordTokenizer(dict):
     ``MOST_WORDS`` words, and long words are not kept.
     """
 
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 700_000
     LONGEST_KEPT = 40
     _by_file: dict[str, WordTokenizer] = {}
 
