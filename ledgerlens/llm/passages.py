@@ -29,7 +29,7 @@ from ledgerlens.llm.bloom import BITMAP_BITS, bloom_bitmaps, bloom_filter
 from ledgerlens.llm.fm_index import FMIndex
 from ledgerlens.llm.shared import give_back, saved
 
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 8
 #: Passages searched together.
 PASSAGES_AT_ONCE = 50_000
 
