@@ -12,7 +12,7 @@ sequences whose hash is smallest among those nearby. So:
    each of their windows comes first.
 
 Documents with the same words as an earlier one need no search. Words are compared by 32-bit
-hashes, a window of 20 by 640 bits.
+hashes and in the index by 64-bit hashes of runs, four for a window.
 """
 
 from __future__ import annotations
@@ -30,8 +30,12 @@ from ledgerlens.llm.fm_index import FMIndex
 from ledgerlens.llm.shared import give_back, saved
 
 ANCHOR_WORDS = 8
+#: Runs of words that make up a window in the index.
+RUNS = 4
 #: Passages searched together.
 PASSAGES_AT_ONCE = 50_000
+#: So many anchors are sent to all tasks, which takes 1 MB at most.
+BROADCAST_ANCHORS = 100_000
 
 
 def word_codes(text: bytes) -> np.ndarray:
@@ -50,17 +54,24 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors; every window contains one or more."""
-    if len(codes) < window:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    count = len(codes) - ANCHOR_WORDS + 1
+def _run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash for every ``length`` words in a row."""
+    count = len(codes) - length + 1
     hashes = np.zeros(count, np.uint64)
-    for k in range(ANCHOR_WORDS):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[k:k + count]
+    for k in range(length):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += codes[k:k + count]
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the anchors; every window contains one or more."""
+    if len(codes) < window:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    hashes = _run_hashes(codes, ANCHOR_WORDS)
     near = window - ANCHOR_WORDS + 1
     least = np.pad(_sliding(hashes, near, np.minimum), near - 1)
     places = np.flatnonzero(hashes == _sliding(least, near, np.maximum))
@@ -131,17 +142,19 @@ def _found_earlier(passages: pa.Table, window: int) -> pa.RecordBatch:
     """Stretches of the passages whose windows come earlier in another one."""
     codes = [np.frombuffer(c, np.uint32) for c in passages.column("codes").to_pylist()]
     lengths = np.array([len(c) for c in codes])
-    # Passages are set apart by 0; words are numbered from 1 on.
-    joined = np.zeros(int(lengths.sum()) + len(codes), np.int64)
-    begins = np.cumsum(lengths + 1) - lengths - 1
-    at_word = np.ones(len(joined), bool)
-    at_word[begins + lengths] = False
-    joined[at_word] = np.unique(np.concatenate(codes), return_inverse=True)[1] + 1
+    joined = np.concatenate(codes)
+    begins = np.cumsum(lengths) - lengths
+    # A window is a few runs of words, evenly apart; each run is one symbol.
+    stride = max(1, window // RUNS)
+    steps = min(RUNS, window)
+    runs = _run_hashes(joined, window - (steps - 1) * stride)
+    names = np.unique(runs, return_inverse=True)[1]
     counts = np.maximum(lengths - window + 1, 0)
     passage = np.repeat(np.arange(len(codes)), counts)
     offset = np.arange(len(passage)) - np.repeat(np.cumsum(counts) - counts, counts)
-    patterns = np.lib.stride_tricks.sliding_window_view(joined, window)[begins[passage] + offset]
-    place = FMIndex(joined, window).search(patterns)
+    patterns = names[(begins[passage] + offset)[:, None] + np.arange(steps) * stride]
+    # Every stride-th run follows in the index. What spans two passages is no pattern and does no harm.
+    place = FMIndex(np.concatenate([names[first::stride] for first in range(stride)]), steps).search(patterns)
 
     doc, start, key = (passages.column(c).to_numpy() for c in ("doc", "start", "key"))
     doc, start, key = doc[passage], start[passage] + offset, key[passage]
@@ -162,6 +175,11 @@ def _found_earlier(passages: pa.Table, window: int) -> pa.RecordBatch:
 def _search(passages: DataFrame, window: int) -> DataFrame:
     """Search merged passages shard by shard; those with the same anchor share a shard."""
 
+    def with_company(table: pa.Table) -> pa.Table:
+        """Without passages that are the only one with their anchor."""
+        _, group, sizes = np.unique(table.column("anchor").to_numpy(), return_inverse=True, return_counts=True)
+        return table.filter(pa.array(sizes[group] > 1))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -171,21 +189,39 @@ def _search(passages: DataFrame, window: int) -> DataFrame:
             # Passages of the last anchor may go on in the next batch.
             ready = int(np.searchsorted(anchor, anchor[-1]))
             if ready >= PASSAGES_AT_ONCE:
-                yield _found_earlier(held.slice(0, ready), window)
-                held = held.slice(ready)
-        if held is not None and held.num_rows:
-            yield _found_earlier(held, window)
+                held, last = held.slice(ready), with_company(held.slice(0, ready))
+                if last.num_rows:
+                    yield _found_earlier(last, window)
+        if held is not None and (last := with_company(held)).num_rows:
+            yield _found_earlier(last, window)
 
     return passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "key long, start long, length long")
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _repeats(passages: DataFrame) -> DataFrame:
+    """Those that equal an earlier one in ``passage``, as stretches."""
+    place = F.struct("doc", "start")
+    return (give_back(passages, "passage", F.xxhash64("doc", "start"), first=F.min(place))
+            .where(place > F.col("first")).select("key", "start", "length"))
+
+
+def _single_windows(passages: DataFrame, window: int) -> DataFrame:
+    """Every window of the passages as a passage of its own."""
+    cut = F.transform(F.sequence(F.lit(0), (F.octet_length("codes") / 4).cast("int") - window),
+                      lambda i: F.xxhash64("anchor", F.substring("codes", i * 4 + 1, F.lit(4 * window))))
+    return passages.select("key", "doc", F.col("start").alias("from"), F.posexplode(cut).alias("offset", "passage")).select(
+        "key", "doc", (F.col("from") + F.col("offset")).alias("start"), F.lit(window).cast("long").alias("length"), "passage")
+
+
+def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id", text_column: str = "text",
+                   most_passages: int = PASSAGES_AT_ONCE) -> DataFrame:
     """The documents' texts without words in windows that occur earlier.
 
     One row per document: its id, ``n_words``, ``n_removed`` and ``text``, the words left, joined
     by spaces. Earlier means in a document with a smaller id, null last, or further up in the same one;
     windows are judged on the texts as given. A null text has no words. Ids are
-    whole numbers; rows with the same id are not earlier than each other.
+    whole numbers; rows with the same id are not earlier than each other. ``most_passages`` bounds
+    the different passages around one anchor that a task searches; it does not change the result.
     """
     last = F.lit((1 << 63) - 1)
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(id_column).cast("long"), last).alias("doc"),
@@ -198,12 +234,15 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
                       first=F.min("doc")).where((F.col("doc") > F.col("first")) & (F.col("length") >= window))
     parts = passages.where("anchor is not null")
     order = F.struct("doc", "start", "key")
-    later = give_back(parts.select("key", "doc", "start", "length", F.xxhash64("anchor", "codes").alias("passage")), "passage",
-                      F.xxhash64("doc", "start"), first=F.min(F.struct("doc", "start"))).where(F.struct("doc", "start") > F.col("first"))
-    merged = parts.groupBy("anchor", "codes").agg(F.min(order).alias("first")).select("anchor", "codes", "first.*")
-    several = give_back(merged, "anchor", F.col("codes"), variants=F.count(F.lit(1))).where("variants > 1").drop("variants")
-    stretches = [x.select("key", "start", "length") for x in (whole, later, _search(several, window))]
-    removed = saved(stretches[0].unionByName(stretches[1]).unionByName(stretches[2]).groupBy("key")
+    equal = _repeats(parts.select("key", "doc", "start", "length", F.xxhash64("anchor", "codes").alias("passage")))
+    merged = saved(parts.groupBy("anchor", "codes").agg(F.min(order).alias("first")).select("anchor", "codes", "first.*"))
+    # An anchor with too many passages for one task has their windows compared by hash instead.
+    crowded = saved(merged.groupBy("anchor").count().where(F.col("count") > most_passages).select("anchor"))
+    if crowded.count() <= BROADCAST_ANCHORS:
+        crowded = F.broadcast(crowded)
+    split = _repeats(_single_windows(merged.join(crowded, "anchor", "left_semi"), window))
+    searched = _search(merged.join(crowded, "anchor", "left_anti"), window)
+    removed = saved(whole.select("key", "start", "length").unionByName(equal).unionByName(split).unionByName(searched).groupBy("key")
                     .agg(F.collect_set(F.struct("start", "length")).alias("stretches")))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
