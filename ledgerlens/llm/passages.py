@@ -18,6 +18,7 @@ hashes and in the index by 64-bit hashes of runs, four for a window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +58,9 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 def _run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash for every ``length`` words in a row."""
     count = len(codes) - length + 1
-    hashes = np.zeros(count, np.uint64)
-    for k in range(length):
+    codes = codes.astype(np.uint64)
+    hashes = codes[:count].copy()
+    for k in range(1, length):
         hashes *= np.uint64(0x9E3779B97F4A7C15)
         hashes += codes[k:k + count]
     hashes ^= hashes >> np.uint64(29)
@@ -250,12 +252,14 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
             counts, gone, texts = [], [], []
             for text, found in zip(batch.column(1).cast(pa.binary()), batch.column(2).to_pylist(), strict=True):
                 tokens = (text.as_py() or b"").split()
-                out = np.zeros(len(tokens), bool)
-                for stretch in found or ():
-                    out[stretch["start"]:stretch["start"] + stretch["length"]] = True
                 counts.append(len(tokens))
-                gone.append(int(out.sum()))
-                texts.append(b" ".join(t for t, o in zip(tokens, out.tolist(), strict=True) if not o).decode())
+                if found:
+                    stays = np.ones(len(tokens), bool)
+                    for stretch in found:
+                        stays[stretch["start"]:stretch["start"] + stretch["length"]] = False
+                    tokens = list(compress(tokens, stays.tolist()))
+                gone.append(counts[-1] - len(tokens))
+                texts.append(b" ".join(tokens).decode())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()),
                                               pa.array(texts, pa.string())], ["id", "n_words", "n_removed", "text"])
 
