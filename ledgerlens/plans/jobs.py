@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORTING_DAY
-from ledgerlens.operators import insights, quality, reports, windows
+from ledgerlens.operators import history, insights, quality, reports, windows
 from ledgerlens.plans.context import BankDataset
 
 
@@ -273,3 +273,20 @@ def loan_payment_burden(spark: SparkSession, raw_dir: str, as_of: date = REPORTI
 
 def segment_churn_matrix(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     return insights.segment_churn_matrix(_ds(spark, raw_dir, as_of).profile)
+
+
+# ------------------------------------------------------------ months and currencies
+
+def join_cohort_retention(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    ds = _ds(spark, raw_dir, as_of)
+    return history.join_cohort_retention(ds.customers, ds.accounts, ds.transactions, as_of)
+
+
+def month_end_account_balances(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    return history.month_end_account_balances(_ds(spark, raw_dir, as_of).transactions, as_of)
+
+
+def customer_360_in_pln(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    ds = _ds(spark, raw_dir, as_of)
+    rates = spark.read.parquet(f"{raw_dir}/bank_exchange_rates.parquet")
+    return history.customer_360_in_pln(ds.profile, ds.accounts, ds.transactions, rates)

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlens.session import RECOMMENDED_CONF
 
-RAW_TABLES = ["bank_customers", "bank_accounts", "bank_transactions", "bank_loans"]
+RAW_TABLES = ["bank_customers", "bank_accounts", "bank_transactions", "bank_loans", "bank_exchange_rates"]
 
 
 @pytest.fixture(scope="session")
