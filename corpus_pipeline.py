@@ -30,8 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the amounts that bring sources to their weights; some come twice."""
-    return mixing.mix_documents(docs, queries.SOURCE_WEIGHTS, queries.MIX_SHARE)
+    """Documents in the amounts that bring sources to their weights, each whole; some come twice."""
+    return mixing.mix_documents(docs, queries.SOURCE_WEIGHTS, queries.MIX_SHARE, whole=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

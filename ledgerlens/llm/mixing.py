@@ -64,9 +64,24 @@ def targets(sizes: list[int], weights: list[int], share: float, most_repeats: in
     return result
 
 
+def _whole_ends(ends: pd.DataFrame) -> pd.DataFrame:
+    """A source's shards with the partial last place of each taken whole or not at all.
+
+    What one shard takes too much or too little goes on to the next, so a source misses its
+    target by half of one such place at most, however many shards it has.
+    """
+    ends = ends.sort_values("shard", ignore_index=True)
+    owed, parts = 0.0, []
+    for part, size in zip(ends["part"], ends["end_words"], strict=True):
+        owed += part * size
+        parts.append(float(2 * owed > size > 0))
+        owed -= parts[-1] * size
+    return ends.assign(part=parts)
+
+
 def _mix(rows: DataFrame, place: Column, source: str, size: Column, weights: list[int], share: float,
-         most_repeats: int, shards: int) -> DataFrame:
-    """``rows`` with the columns size, source_size, target and taken."""
+         most_repeats: int, shards: int, whole: bool = False) -> DataFrame:
+    """``rows`` with the columns size, source_size, target and taken; ``whole`` takes no row in part."""
     rows = rows.withColumns({"place": place, "shard": F.pmod(place, F.lit(shards)), "size": size.cast("long")})
     places = saved(rows.groupBy(F.col(source).alias("source"), "shard", "place").agg(F.sum("size").alias("words")))
     cells = places.groupBy("source", "shard").agg(F.sum("words").alias("words"))
@@ -102,9 +117,14 @@ def _mix(rows: DataFrame, place: Column, source: str, size: Column, weights: lis
         quotas.alias("q").join(ends.alias("e"), F.col("q.source").eqNullSafe(F.col("e.source"))
                                & (F.col("q.shard") == F.col("e.shard")) & (F.col("before") < F.col("rest"))
                                & (F.col("rest") <= F.col("before") + F.col("e.words")), "left")
-        .select(F.col("q.source").alias("_source"), F.col("q.shard").alias("_shard"), "source_size", "target", "times",
-                F.col("place").alias("end"), ((F.col("rest") - F.col("before")) / F.col("e.words")).alias("part"))
+        .select("q.source", "q.shard", "source_size", "target", "times", F.col("place").alias("end"),
+                F.col("e.words").alias("end_words"), ((F.col("rest") - F.col("before")) / F.col("e.words")).alias("part"))
+        # Where the quota ends between two rounds, it ends before all places. Nulls would turn places to floats in pandas.
+        .fillna({"end_words": 0, "part": 0.0}).withColumn("end", F.coalesce("end", F.lit(-1 << 63)))
     )
+    if whole:
+        plan = plan.groupBy("source").applyInPandas(_whole_ends, plan.schema)
+    plan = plan.withColumnsRenamed({"source": "_source", "shard": "_shard"})
     once_more = (
         F.when(F.col("place") < F.col("end"), F.col("size"))
         .when(F.col("place") == F.col("end"), F.floor(F.col("size") * F.col("part") + 1e-6)).otherwise(0)
@@ -112,7 +132,7 @@ def _mix(rows: DataFrame, place: Column, source: str, size: Column, weights: lis
     return (
         rows.join(plan, F.col(source).eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
         .withColumn("taken", (F.col("times") * F.col("size") + once_more).cast("long"))
-        .drop("_source", "_shard", "shard", "place", "times", "end", "part")
+        .drop("_source", "_shard", "shard", "place", "times", "end", "end_words", "part")
     )
 
 
@@ -133,21 +153,28 @@ def mix_shares(docs: DataFrame, weights: list[int], share: float, most_repeats:
 
 
 def mix_documents(docs: DataFrame, weights: list[int], share: float, most_repeats: int = 2, seed: int = 7,
-                  id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+                  id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+                  whole: bool = False) -> DataFrame:
     """The mix itself: the documents' columns, with a row for each time a document is taken.
 
     Documents and amounts are those of :func:`mix_shares`. Where a document is taken in
-    part, its text ends after that many words.
+    part, its text ends after that many words. With ``whole``, every text stays as it is, and a
+    source comes as near to its target as whole documents allow.
     """
     # Positional names keep the documents' own columns from clashing with those added here.
     columns = docs.columns
     name = {c: f"c{i}" for i, c in enumerate(columns)}
     text = as_text(name[text_column])
-    mixed = _mix(docs.toDF(*name.values()), F.xxhash64(F.lit(seed), name[id_column]), name[source_column],
-                 F.size(words(text)), weights, share, most_repeats, _shards(docs))
-    whole = F.expr("taken div greatest(size, 1L)")
-    part = F.col("taken") - whole * F.col("size")
-    copies = F.concat(F.array_repeat(F.col("size"), whole.cast("int")),
+    # Whole documents without an id, or with the same one, are taken or left one by one.
+    place = F.xxhash64(F.lit(seed), name[id_column], *([text] if whole else []))
+    mixed = _mix(docs.toDF(*name.values()), place, name[source_column], F.size(words(text)), weights, share, most_repeats,
+                 _shards(docs), whole)
+    times = F.expr("taken div greatest(size, 1L)")
+    if whole:
+        return (mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
+                .select(*name.values()).toDF(*columns))
+    part = F.col("taken") - times * F.col("size")
+    copies = F.concat(F.array_repeat(F.col("size"), times.cast("int")),
                       F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>")))
     cut = F.when(F.col("copy") == F.col("size"), F.col(name[text_column])).otherwise(
         F.concat_ws(" ", F.slice(words(text), F.lit(1), F.greatest(F.col("copy").cast("int"), F.lit(1)))))
