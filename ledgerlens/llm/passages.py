@@ -11,8 +11,8 @@ sequences whose hash is smallest among those nearby. So:
 3. each shard builds an FM-index over its passages and finds by backward search where
    each of their windows comes first.
 
-Documents with the same words as an earlier one need no search. Words are compared by 32-bit
-hashes and in the index by 64-bit hashes of runs, four for a window.
+Documents with the same words as an earlier one need no search. Words are compared by 64-bit
+hashes, and so are runs of words in the index, four for a window.
 """
 
 from __future__ import annotations
@@ -40,9 +40,9 @@ BROADCAST_ANCHORS = 100_000
 
 
 def word_codes(text: bytes) -> np.ndarray:
-    """A 32-bit hash for each word of a UTF-8 text."""
+    """A 64-bit hash for each word of a UTF-8 text."""
     tokens = text.split()
-    return np.fromiter(map(xxhash.xxh32_intdigest, tokens), np.uint32, len(tokens))
+    return np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -58,7 +58,6 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 def _run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash for every ``length`` words in a row."""
     count = len(codes) - length + 1
-    codes = codes.astype(np.uint64)
     hashes = codes[:count].copy()
     for k in range(1, length):
         hashes *= np.uint64(0x9E3779B97F4A7C15)
@@ -142,7 +141,7 @@ def _passages(docs: DataFrame, window: int, bitmaps: DataFrame, bits: int) -> Da
 
 def _found_earlier(passages: pa.Table, window: int) -> pa.RecordBatch:
     """Stretches of the passages whose windows come earlier in another one."""
-    codes = [np.frombuffer(c, np.uint32) for c in passages.column("codes").to_pylist()]
+    codes = [np.frombuffer(c, np.uint64) for c in passages.column("codes").to_pylist()]
     lengths = np.array([len(c) for c in codes])
     joined = np.concatenate(codes)
     begins = np.cumsum(lengths) - lengths
@@ -209,8 +208,8 @@ def _repeats(passages: DataFrame) -> DataFrame:
 
 def _single_windows(passages: DataFrame, window: int) -> DataFrame:
     """Every window of the passages as a passage of its own."""
-    cut = F.transform(F.sequence(F.lit(0), (F.octet_length("codes") / 4).cast("int") - window),
-                      lambda i: F.xxhash64("anchor", F.substring("codes", i * 4 + 1, F.lit(4 * window))))
+    cut = F.transform(F.sequence(F.lit(0), (F.octet_length("codes") / 8).cast("int") - window),
+                      lambda i: F.xxhash64("anchor", F.substring("codes", i * 8 + 1, F.lit(8 * window))))
     return passages.select("key", "doc", F.col("start").alias("from"), F.posexplode(cut).alias("offset", "passage")).select(
         "key", "doc", (F.col("from") + F.col("offset")).alias("start"), F.lit(window).cast("long").alias("length"), "passage")
 
