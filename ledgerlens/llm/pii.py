@@ -26,9 +26,17 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TELEPHONE = re.compile(r"[0-9(][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"[^A-Za-z0-9]{1,5}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
-ACCOUNT = re.compile(r"(?: (?:no\.?|number))?[ :#=]{1,3}([0-9](?:[ -]?[0-9]){5,19})")
+ACCOUNT = re.compile(r"(?: (?:no\.?|number))?[ :#=]{1,3}([0-9](?:[ -]?[0-9]){5,})")
 HOUSE_AND_STREET = re.compile(r"[0-9]{1,5}[A-Za-z]?(?: [A-Z][a-z]+){1,3} $")
 
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FK FO FI GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 ACCOUNT_CUES = ("IBAN", "Iban", "iban", "Account", "account", "Acct", "acct")
 STREET_CUES = ("Street", "Avenue", "Road", "Lane", "Boulevard")
 LONGEST_STREET = 80
@@ -46,6 +54,16 @@ def passes_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def iban_length(text: str) -> int:
+    """How many characters of a run of capitals, digits and spaces make a valid IBAN; 0 if none do.
+
+    The run may go on with other words, so the country tells where the number ends.
+    """
+    ends = [i for i, c in enumerate(text, 1) if c != " "]
+    count = IBAN_LENGTHS.get(text[:2], len(ends))
+    return ends[count - 1] if count <= len(ends) and passes_iban(text[:ends[count - 1]]) else 0
+
+
 def _digits(text: str) -> str:
     return "".join(DIGITS.findall(text))
 
@@ -98,9 +116,12 @@ def finder() -> Callable[[str], list[tuple[int, int, int]]]:
                     if 9 <= len(_digits(m[0])) <= 15:
                         found.append((start, 3 if anchor == "+" else 4, m.end()))
             elif anchor == "account" and last >= account_end:
-                if (m := IBAN.match(text, last + 1)) and passes_iban(m[1]) or (m := ACCOUNT.match(text, last + 1)):
+                if (m := IBAN.match(text, last + 1)) and (length := iban_length(m[1])):
+                    account_end = m.start(1) + length
+                elif m := ACCOUNT.match(text, last + 1):
                     account_end = m.end()
-                    found.append((m.start(1), 5, m.end()))
+                if m:
+                    found.append((m.start(1), 5, account_end))
             elif anchor == "street":
                 before = text[max(0, last + 1 - length - LONGEST_STREET):last + 1 - length]
                 if m := HOUSE_AND_STREET.search(before):
@@ -121,7 +142,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     * card: 12 to 19 digits that pass the Luhn check, with single spaces or hyphens
     * phone: a plus sign and 9 to 15 digits, with spaces, brackets, dots or hyphens
     * tel: 9 to 15 digits after ``tel:``
-    * account: after a cue, an account number of 6 to 20 digits or a valid IBAN
+    * account: after a cue, an account number of 6 digits or more, or a valid IBAN
     * address: a house number and street name before a word such as Street
     """
 
