@@ -71,7 +71,7 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"),
         F.concat(*[spans[k] for k in STRONG]).alias("strong"), F.concat(*[spans[k] for k in WEAK]).alias("weak")))
 
-    scopes = F.array(F.floor(F.col("part.start") / REACH), F.floor(F.col("part.start") / REACH) + 1)
+    scopes = F.sequence(F.floor(F.col("part.start") / REACH), F.floor(F.col("part.end") / REACH) + 1)
     parts = (
         found.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("part"))
         .select("row", "part", F.explode(scopes).alias("scope"))
