@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from array import array
 
 from tokenizers import Tokenizer
@@ -18,7 +19,8 @@ class WordTokenizer(dict):
     """Token ids (32 bits each) by word, for byte-level tokenizers that drop white space.
 
     Such a tokenizer gives a text the ids of its words one after another. It must ignore
-    case and keep letters together. The memory is emptied when it holds
+    case and keep letters together. Words that hold one of its added tokens, such as a
+    marker for the end of a text, are tokenised as they stand. The memory is emptied when it holds
     ``MOST_WORDS`` words, and long words are not kept.
     """
 
@@ -29,6 +31,7 @@ class WordTokenizer(dict):
     def __init__(self, definition: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
+        self._added = [t["content"].lower().encode() for t in json.loads(definition).get("added_tokens") or []]
 
     @classmethod
     def of(cls, definition: str) -> WordTokenizer:
@@ -62,4 +65,10 @@ class WordTokenizer(dict):
 
     def ids(self, text: bytes) -> bytes:
         """The token ids of a UTF-8 text."""
-        return b"".join(map(self.__getitem__, text.lower().split()))
+        lower = text.lower()
+        if not any(token in lower for token in self._added):
+            return b"".join(map(self.__getitem__, lower.split()))
+        return b"".join(
+            array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+            if any(token in known for token in self._added) else self[known]
+            for word, known in zip(text.split(), lower.split(), strict=True))
