@@ -1,8 +1,8 @@
 """Mixing sources of documents to target weights by Sainte-Lague apportionment.
 
 The mix is made of blocks of equally many words. Sources get blocks by highest
-quotients (target / 1, / 3, / 5 ...), and so do a source's shards, over which a seeded hash
-spreads its documents. A shard gives every document as often as its quota covers
+quotients (target / 1, / 3, / 5 ...). The words of a source's blocks go in the same way to its shards,
+over which a seeded hash spreads its documents; a shard may be smaller than a block. A shard gives every document as often as its quota covers
 all its words, and the first blocks in the order of the hash once more.
 
 What is decided for a shard is a place in the hash order, so documents look up
@@ -96,8 +96,8 @@ def _mix(rows: DataFrame, place: Column, source: str, size: Column, weights: lis
 
     def share_out_shards(shards_of_source: pd.DataFrame) -> pd.DataFrame:
         found = shards_of_source.sort_values("shard", ignore_index=True)
-        quota = apportion(found["words"].tolist(), int(found["blocks"].iloc[0]))
-        found["quota"] = [min(q * BLOCK_WORDS, most_repeats * w) for q, w in zip(quota, found["words"], strict=True)]
+        quota = apportion(found["words"].tolist(), int(found["blocks"].iloc[0]) * BLOCK_WORDS)
+        found["quota"] = [min(q, most_repeats * w) for q, w in zip(quota, found["words"], strict=True)]
         return found.drop(columns=["blocks"])
 
     by_source = "source string, source_size long, target double"
