@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import saved
-from ledgerlens.llm.text import WHITE_SPACE, as_text, words
+from ledgerlens.llm.text import as_text, words
 
 SYMBOLS = "[#*$%&|<>]"
 #: Words of a window that counts as repeated when the text has it twice.
@@ -46,9 +46,9 @@ def _with_measures(rows: DataFrame, text_column: str) -> DataFrame:
     """Add the measures of each text; the column names must be free."""
     text = as_text(text_column)
     rows = rows.withColumn("words", words(text)).withColumn("lines", F.filter(
-        F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("line"), F.regexp_replace(
-            F.right(line, F.lit(40)), rf"{WHITE_SPACE}$", "").alias("end"))),
-        lambda x: (x["end"] != "") | F.regexp_like(x["line"], F.lit(r"[^\x20\x09-\x0D]"))))
+        F.transform(F.split(text, "\n"), lambda line: F.struct(
+            line.alias("line"), F.right(F.rtrim(line, F.lit(" \t\v\f\r")), F.lit(1)).alias("end"))),
+        lambda x: x["end"] != ""))
     # A hash for each window of words. Texts without repeated windows, nearly all, need no more.
     rows = rows.withColumn("windows", F.slice(
         F.transform("words", lambda _, i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)])),
@@ -72,7 +72,7 @@ def _with_measures(rows: DataFrame, text_column: str) -> DataFrame:
         "n_exclamations": _removed(text, "!"),
         "n_lines": F.size("lines").cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct(F.transform("lines", lambda x: x["line"])))).cast("long"),
-        "n_ended_lines": F.size(F.filter("lines", lambda x: F.right(x["end"], F.lit(1)).isin(*".!?:;\"'"))).cast("long"),
+        "n_ended_lines": F.size(F.filter("lines", lambda x: x["end"].isin(*".!?:;\"'"))).cast("long"),
         "n_repeat_words": F.coalesce(covered, F.lit(0).cast("long")),
     }).drop("words", "lines", "windows", "sorted", "repeats")
 
