@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import credentials, exact_dedup, mixing, near_dedup, packing, passages, pii, quality, warc
+from ledgerlens.llm import (contamination, credentials, divergence, exact_dedup, mixing, near_dedup, packing, passages, pii,
+                            quality, warc)
 from ledgerlens.llm.shared import shared_folder
 from ledgerlens.llm.text import spans_as_text
 from ledgerlens.llm.token_totals import TokenTotals, count_tokens
@@ -109,3 +110,15 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     totals = TokenTotals(spark, _new_folder(spark, "token-totals"))
     totals.commit(0, inserted=count_tokens(_table(spark, folder, "documents"), tokenizer(), TOKENIZER))
     return totals.read()
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document, in runs of ten words, occurs in benchmark items, and in which."""
+    found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set them apart."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
