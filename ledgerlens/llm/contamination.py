@@ -105,6 +105,10 @@ def _scan(rows: DataFrame, benchmark: DataFrame, item_column: str, item_text_col
         .groupBy("row").agg(F.first("id").alias("id"), F.first("digest").alias("digest"), F.first("n_words").alias("n_words"),
                             F.bool_or("known").alias("suspect")))
 
+    if not lengths:
+        none = F.array().cast("array<struct<start: int, length: int, items: array<string>>>")
+        return scanned, scanned.where("false").select("digest", none.alias("hits"))
+
     suspects = scanned.where("suspect").select(F.xxhash64("digest").alias("hash"))
     may_hit = bloom_filter(suspects, "hash", suspects.count())
     near = rows.select(F.md5(text).alias("digest"), text.alias("text")).where(may_hit(F.xxhash64("digest")))
@@ -113,8 +117,6 @@ def _scan(rows: DataFrame, benchmark: DataFrame, item_column: str, item_text_col
         return F.transform(_places(F.size("words") - length + 1), lambda at: F.struct(
             at.alias("start"), F.lit(length).alias("length"), _lower(_joined("words", at, F.lit(length))).alias("run")))
 
-    if not lengths:
-        return scanned, scanned.where("false").select("digest", F.array().alias("hits"))
     size = F.octet_length("run") + F.octet_length(F.array_join("items", "")) + 16 * F.size("items")
     found = (near.select("digest", _words(F.col("text")).alias("words")).select("digest", F.explode(F.concat(*map(runs_of, lengths))).alias("at"))
              .select("digest", "at.*").join(_sent_if_small(runs.drop("length"), size), "run"))

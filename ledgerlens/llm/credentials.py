@@ -3,8 +3,8 @@
 Assignments of passwords and keys, access key ids and long hexadecimal strings are
 reported wherever they occur. Weaker signs are not: a user name, a random-looking string
 or the address of a service is reported only if a complementary part lies in the same
-scope. Scopes are overlapping stretches of text; a part joins the scopes its interval
-lies in. Everything runs on DataFrame functions.
+scope and at most ``REACH`` away. Scopes are overlapping stretches of text; a part joins the scopes its interval
+lies in, and parts are only compared within them. Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ STRONG = {
 }
 WEAK = {
     "user": (r"""\b(?i:user(?:_?name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._+-]+)""", 3),
-    "random": (r"(?<![A-Za-z0-9+/=])((?=[A-Za-z+/]{0,40}[0-9])(?=[a-z0-9+/]{0,40}[A-Z])(?=[A-Z0-9+/]{0,40}[a-z])"
+    "random": (r"(?<![A-Za-z0-9+/=])((?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])"
                r"[A-Za-z0-9+/]{32,}={0,2})", 32),
     "endpoint": (r"""\b((?i:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|redis|amqps?)://[^\x00-\x20"'<>]+)""", 10),
 }
@@ -35,7 +35,7 @@ WEAK = {
 SECRETS = ("assign", "hex", "random")
 PARTNERS = ("access", "user", "endpoint")
 
-#: Code points; parts up to this far apart share a scope.
+#: Code points between parts that belong together, at most.
 REACH = 200
 
 
@@ -76,12 +76,13 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         found.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("part"))
         .select("row", "part", F.explode(scopes).alias("scope"))
     )
-    number = F.col("part.number")
-    complete = parts.groupBy("row", "scope").agg(
-        F.bool_or(number.isin(_kinds(SECRETS))).alias("secret"), F.bool_or(number.isin(_kinds(PARTNERS))).alias("partner")
-    ).where("secret and partner")
+    others = parts.select(F.col("row").alias("other_row"), F.col("scope").alias("other_scope"), F.col("part").alias("other"))
+    number, other = F.col("part.number"), F.col("other.number")
+    completes = (number.isin(_kinds(SECRETS)) & other.isin(_kinds(PARTNERS))) | (number.isin(_kinds(PARTNERS)) & other.isin(_kinds(SECRETS)))
+    near = (F.col("other.start") <= F.col("part.end") + REACH) & (F.col("part.start") <= F.col("other.end") + REACH)
     linked = (
-        parts.where(number.isin(_kinds(tuple(WEAK)))).join(complete, ["row", "scope"], "left_semi")
+        parts.where(number.isin(_kinds(tuple(WEAK))))
+        .join(others, (F.col("row") == F.col("other_row")) & (F.col("scope") == F.col("other_scope")) & completes & near, "left_semi")
         .groupBy("row").agg(F.collect_set("part").alias("linked"))
     )
     every = F.sort_array(F.concat("strong", F.coalesce("linked", F.array().cast(found.schema["weak"].dataType))))

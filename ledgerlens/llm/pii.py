@@ -26,8 +26,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TELEPHONE = re.compile(r"[0-9(][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"[^A-Za-z0-9]{1,5}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
-ACCOUNT = re.compile(r"(?: (?:no\.?|number))?[ :#=]{1,3}([0-9](?:[ -]?[0-9]){5,})")
-HOUSE_AND_STREET = re.compile(r"[0-9]{1,5}[A-Za-z]?(?: [A-Z][a-z]+){1,3} $")
+#: Not a date.
+ACCOUNT = re.compile(r"(?: (?:no\.?|number))?[ :#=]{1,3}(?![0-9]{4}-[0-9]{2}-[0-9]{2}\b)([0-9](?:[ -]?[0-9]){5,})")
+HOUSE = re.compile(r"(?<![0-9])[0-9]{1,5}[A-Za-z]?$")
 
 #: Characters of an IBAN by country.
 IBAN_LENGTHS = {country: length for length, countries in {
@@ -37,9 +38,10 @@ IBAN_LENGTHS = {country: length for length, countries in {
     28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
     31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
-ACCOUNT_CUES = ("IBAN", "Iban", "iban", "Account", "account", "Acct", "acct")
+ACCOUNT_CUES = ("IBAN", "Iban", "iban", "Account", "account", "ACCOUNT", "Acct", "acct")
 STREET_CUES = ("Street", "Avenue", "Road", "Lane", "Boulevard")
-LONGEST_STREET = 80
+#: Capitalised words before the cue that may belong to a street's name.
+STREET_WORDS = 3
 
 
 def passes_luhn(digits: str) -> bool:
@@ -64,6 +66,22 @@ def iban_length(text: str) -> int:
     return ends[count - 1] if count <= len(ends) and passes_iban(text[:ends[count - 1]]) else 0
 
 
+def address_start(text: str, cue: int) -> int:
+    """Where the house number and street name that lead up to ``cue`` begin; -1 if there are none."""
+    end = cue - 1
+    for _ in range(STREET_WORDS):
+        start = end
+        while start > 0 and "a" <= text[start - 1] <= "z":
+            start -= 1
+        if start == end or start < 2 or not "A" <= text[start - 1] <= "Z" or text[start - 2] != " " or text[end] != " ":
+            return -1
+        end = start - 2
+        # A house number has six characters at most; one more tells whether it is part of a longer number.
+        if house := HOUSE.search(text[max(0, end - 7):end]):
+            return end - len(house[0])
+    return -1
+
+
 def _digits(text: str) -> str:
     return "".join(DIGITS.findall(text))
 
@@ -95,7 +113,7 @@ def finder() -> Callable[[str], list[tuple[int, int, int]]]:
                 digits_end = DIGITS.match(text, last).end()
                 if last >= ip_end and text[digits_end:digits_end + 1] == "." and (m := IP.match(text, last)):
                     ip_end = m.end()
-                    if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+                    if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or "0") <= 255 for p in m[0].split(".")):
                         found.append((last, 1, ip_end))
                 if last >= card_end and (m := CARD.match(text, last)):
                     card_end = m.end()
@@ -109,7 +127,7 @@ def finder() -> Callable[[str], list[tuple[int, int, int]]]:
                     email_end = m.end()
                     found.append((start, 0, email_end))
             elif anchor == "+" or anchor == "tel":
-                start = last if anchor == "+" else last + 1
+                start = last if anchor == "+" else last + 1 + text.startswith(" ", last + 1)
                 if start >= phone_end and (m := (PHONE if anchor == "+" else TELEPHONE).match(text, start)):
                     if anchor == "+":
                         phone_end = m.end()
@@ -123,9 +141,8 @@ def finder() -> Callable[[str], list[tuple[int, int, int]]]:
                 if m:
                     found.append((m.start(1), 5, account_end))
             elif anchor == "street":
-                before = text[max(0, last + 1 - length - LONGEST_STREET):last + 1 - length]
-                if m := HOUSE_AND_STREET.search(before):
-                    found.append((last + 1 - length - len(m[0]), 6, last + 1))
+                if (start := address_start(text, last + 1 - length)) >= 0:
+                    found.append((start, 6, last + 1))
         return sorted(found)
 
     return find

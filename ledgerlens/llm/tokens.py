@@ -42,8 +42,9 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         # Letters and the marks after them are separate pieces, so either may be known already.
+        # Some capitals turn into a letter and an accent, which joins the marks.
         before = word.rstrip(_MARKS)
-        if before and before != word and before.decode()[-1].isalpha():
+        if before and before != word and before.decode().lower()[-1].isalpha():
             ids = self[before] + self[word[len(before):]]
         else:
             ids = array("I", self._encode(word)).tobytes()
