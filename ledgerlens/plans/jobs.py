@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORTING_DAY
-from ledgerlens.operators import history, insights, quality, reports, windows
+from ledgerlens.operators import behaviour, history, insights, people, quality, reports, windows
 from ledgerlens.plans.context import BankDataset
 
 
@@ -290,3 +290,22 @@ def customer_360_in_pln(spark: SparkSession, raw_dir: str, as_of: date = REPORTI
     ds = _ds(spark, raw_dir, as_of)
     rates = spark.read.parquet(f"{raw_dir}/bank_exchange_rates.parquet")
     return history.customer_360_in_pln(ds.profile, ds.accounts, ds.transactions, rates)
+
+
+# ------------------------------------------------------------ behaviour over time
+
+def churn_tier_migration(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Moves between churn tiers from month to month over the year up to ``as_of``, a first day of a month."""
+    ds = _ds(spark, raw_dir, as_of)
+    days = people.month_starts(as_of.replace(year=as_of.year - 1), as_of)
+    return people.churn_tier_migration(people.churn_tiers_over_time(ds.customers, ds.accounts, ds.transactions, days))
+
+
+def inactivity_forecast(spark: SparkSession, raw_dir: str, cutoff: date = behaviour.FORECAST_DAY,
+                        horizon_days: int = behaviour.HORIZON_DAYS) -> DataFrame:
+    ds = _ds(spark, raw_dir)
+    return behaviour.inactivity_forecast(ds.accounts, ds.transactions, cutoff, horizon_days)
+
+
+def behaviour_clusters(spark: SparkSession, raw_dir: str, k: int = behaviour.CLUSTERS) -> DataFrame:
+    return behaviour.behaviour_clusters(_ds(spark, raw_dir).profile, k)

@@ -10,11 +10,11 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import REPORTING_DAY
-from ledgerlens.operators import quality, reports
+from ledgerlens.operators import people, quality, reports
 from ledgerlens.plans.context import BankDataset
 from ledgerlens.schemas import SPECS, TABLE_ORDER
 from ledgerlens.sources import loading
@@ -32,6 +32,11 @@ def reload_bank_dataset(spark: SparkSession, raw_dir: str, warehouse: str | None
     return loading.reload_bank_dataset(spark, raw_dir, warehouse)
 
 
+def load_text_files(spark: SparkSession, text_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the bank tables from text extracts; returns the loaded transactions."""
+    return loading.load_text_files(spark, text_dir, warehouse).transactions
+
+
 def rejected_rows(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write every refused raw row, with its reason, to the quarantine folders; read them back."""
     ds = BankDataset(spark, raw_dir)
@@ -72,6 +77,32 @@ def customer_export(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_D
     return replace_table(export, path, fmt).orderBy("Customer_ID")
 
 
+def export_dashboard_files(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY,
+                           warehouse: str | None = None) -> DataFrame:
+    """Write the profile, marts and cleaned tables as text files for BI tools, and measure the files read back.
+
+    One row per dataset: its rows, null values and characters of text, to compare with the source. The
+    profile's files keep the order of customers.
+    """
+    ds = BankDataset(spark, raw_dir, as_of)
+    datasets = {
+        "customer_export": reports.customer_export(ds.profile),
+        "monthly_customer_transactions": ds.monthly_customer, "loan_risk_summary": ds.loan_risk,
+        "clean_customers": ds.customers, "clean_accounts": ds.accounts, "clean_transactions": ds.transactions, "clean_loans": ds.loans,
+    }
+    paths = {name: warehouse_path(spark, "exports", "dashboard", name, warehouse=warehouse) for name in datasets}
+    stored = replace_tables({paths[name]: rows for name, rows in datasets.items()}, "csv")
+
+    def measured(name: str) -> DataFrame:
+        rows = stored[paths[name]]
+        nulls = [F.count_if(F.col(c).isNull()) for c in rows.columns]
+        lengths = [F.coalesce(F.sum(F.char_length(c)), F.lit(0)) for c, kind in rows.dtypes if kind == "string"]
+        return rows.agg(F.count(F.lit(1)).alias("row_count"), reduce(Column.__add__, nulls).alias("null_values"),
+                        reduce(Column.__add__, lengths, F.lit(0).cast("long")).alias("text_length")).select(F.lit(name).alias("dataset"), "*")
+
+    return reduce(DataFrame.unionByName, map(measured, datasets))
+
+
 def high_value_customers(spark: SparkSession, raw_dir: str, min_inflows: float = 5000,
                          as_of: date = REPORTING_DAY, warehouse: str | None = None) -> DataFrame:
     """Store the high-value snapshot under its fixed name and return it read back, largest first."""
@@ -82,6 +113,14 @@ def high_value_customers(spark: SparkSession, raw_dir: str, min_inflows: float =
     return stored.orderBy(F.desc("Total_Inflows"))
 
 
+def merged_customer_profiles(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY,
+                             warehouse: str | None = None) -> DataFrame:
+    """One profile per person; the table that maps customers to persons is stored for other reports."""
+    ds = BankDataset(spark, raw_dir, as_of)
+    persons = replace_table(people.identify_persons(ds.customers), warehouse_path(spark, "customer_persons", warehouse=warehouse))
+    return people.merged_customer_profiles(ds.profile, persons, as_of)
+
+
 def quality_checks(ds: BankDataset) -> dict[str, DataFrame]:
     """Every data-quality check, by name; key and link checks read the raw tables."""
     return {

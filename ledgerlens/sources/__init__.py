@@ -4,6 +4,7 @@ from ledgerlens.sources.loading import (
     BankTables,
     ScreenedTable,
     load_bank_tables,
+    load_text_files,
     read_loaded_tables,
     reload_bank_dataset,
     screen_table,
@@ -16,6 +17,7 @@ __all__ = [
     "RawTables",
     "ScreenedTable",
     "load_bank_tables",
+    "load_text_files",
     "read_loaded_tables",
     "read_raw",
     "read_raw_tables",

@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.schemas import ACCOUNTS, CUSTOMERS, LOANS, SPECS, TABLE_ORDER, TRANSACTIONS, TableSpec
 from ledgerlens.sources.raw import RawTables, read_raw_tables, table_path
-from ledgerlens.sources.storage import replace_table, warehouse_path
+from ledgerlens.sources.storage import current_version, new_version, replace_table, warehouse_path
+from ledgerlens.sources.text_files import read_text
 
 # Part of every stored snapshot's id: raise it when the screening rules change,
 # so snapshots built under earlier rules are not reused.
@@ -200,41 +201,36 @@ def rejected_rows(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> Da
     return reduce(DataFrame.unionByName, [screened[n].rejected for n in TABLE_ORDER])
 
 
-def loaded_table_path(spark: SparkSession, table: str, warehouse: str | None = None) -> str:
-    return warehouse_path(spark, "loaded", table, warehouse=warehouse)
-
-
 def quarantine_path(spark: SparkSession, table: str, warehouse: str | None = None) -> str:
     return warehouse_path(spark, "quarantine", table, warehouse=warehouse)
 
 
+def _bank_root(spark: SparkSession, warehouse: str | None) -> str:
+    return warehouse_path(spark, "bank", warehouse=warehouse)
+
+
 def read_loaded_tables(spark: SparkSession, warehouse: str | None = None) -> BankTables:
-    """The loaded tables as last stored by :func:`reload_bank_dataset`."""
-    read = {n: spark.read.schema(SPECS[n].schema).parquet(loaded_table_path(spark, n, warehouse))
-            for n in TABLE_ORDER}
+    """The loaded tables as last stored by :func:`reload_bank_dataset` or :func:`load_text_files`."""
+    folder = current_version(spark, _bank_root(spark, warehouse))
+    read = {n: spark.read.schema(SPECS[n].schema).parquet(os.path.join(folder, "loaded", n)) for n in TABLE_ORDER}
     return BankTables(read[CUSTOMERS], read[ACCOUNTS], read[TRANSACTIONS], read[LOANS])
 
 
-def reload_bank_dataset(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
-                        fmt: str = "parquet") -> DataFrame:
-    """Load the four raw tables into stored tables, replacing any earlier load.
+def read_quarantine(spark: SparkSession, table: str, warehouse: str | None = None) -> DataFrame:
+    """The rows of one table that the last load refused, whole, with their ``reason``."""
+    return spark.read.parquet(os.path.join(current_version(spark, _bank_root(spark, warehouse)), "quarantine", table))
 
-    Parents are stored before children, and each child is checked against the
-    stored parent, so the link check reads storage rather than recomputing the
-    parent. Refused rows go to a quarantine folder beside the loaded tables
-    with their reason. Returns one row per table: rows read, loaded and
-    rejected. Rerunning on the same input stores the same tables.
-    """
-    raw = read_raw_tables(spark, raw_dir, fmt).by_name()
+
+def _load(raw: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Store the loaded tables and the quarantine in ``folder``; rows read, loaded and rejected per table."""
     stored: dict[str, DataFrame] = {}
     summaries = []
     for name in TABLE_ORDER:
         spec = SPECS[name]
         parent = stored[spec.parent].select(SPECS[spec.parent].key) if spec.parent else None
         screened = screen_table(raw[name], spec, parent)
-        stored[name] = replace_table(screened.loaded, loaded_table_path(spark, name, warehouse))
-        quarantine = replace_table(refused_records(raw[name], spec, stored[name]),
-                                   quarantine_path(spark, name, warehouse))
+        stored[name] = replace_table(screened.loaded, os.path.join(folder, "loaded", name))
+        quarantine = replace_table(refused_records(raw[name], spec, stored[name]), os.path.join(folder, "quarantine", name))
         counts = [
             raw[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit("rows_read").alias("measure"), "n"),
             stored[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit("rows_loaded").alias("measure"), "n"),
@@ -249,6 +245,35 @@ def reload_bank_dataset(spark: SparkSession, raw_dir: str, warehouse: str | None
     return reduce(DataFrame.unionByName, summaries)
 
 
+def reload_bank_dataset(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
+                        fmt: str = "parquet") -> DataFrame:
+    """Load the four raw tables into stored tables, replacing any earlier load.
+
+    Parents are stored before children, and each child is checked against the
+    stored parent, so the link check reads storage rather than recomputing the
+    parent. Refused rows go to a quarantine beside the loaded tables
+    with their reason. All tables change at once when the load is complete; a load that stops leaves
+    the earlier ones. Returns one row per table: rows read, loaded and
+    rejected. Rerunning on the same input stores the same tables.
+    """
+    with new_version(spark, _bank_root(spark, warehouse)) as folder:
+        return _load(read_raw_tables(spark, raw_dir, fmt).by_name(), folder)
+
+
+def load_text_files(spark: SparkSession, text_dir: str, warehouse: str | None = None) -> BankTables:
+    """Load the four tables from text extracts ``<table>.csv``, files or folders, by the rules of :func:`reload_bank_dataset`.
+
+    See :mod:`ledgerlens.sources.text_files` for the format. A header with a missing or unknown column, or a value
+    that does not fit its type, stops the load and leaves the earlier tables as they were.
+    """
+    text = {name: read_text(spark, table_path(text_dir, name, "csv"), SPECS[name].schema) for name in TABLE_ORDER}
+    with new_version(spark, _bank_root(spark, warehouse)) as folder:
+        # Text is parsed once, which also checks every value before anything is loaded.
+        parsed = {name: replace_table(rows, os.path.join(folder, "parsed", name)) for name, rows in text.items()}
+        _load(parsed, folder)
+    return read_loaded_tables(spark, warehouse)
+
+
 def raw_snapshot_id(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> str:
     """A fingerprint of the raw files (path, size, modification time) and the rules version.
 

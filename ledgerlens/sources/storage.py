@@ -10,10 +10,16 @@ a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import time
+import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.sources.text_files import read_text, write_text
+
 WAREHOUSE_CONF = "spark.ledgerlens.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -49,14 +55,17 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
     """Write ``df`` over whatever is stored at ``path`` and return the re-read table.
 
     Rewriting is repeatable: the same input gives the same stored rows. The
-    returned DataFrame reads the files, so its lineage starts at storage.
+    returned DataFrame reads the files, so its lineage starts at storage. With ``fmt="csv"``
+    the files are those of :mod:`ledgerlens.sources.text_files`.
     """
+    if fmt == "csv":
+        write_text(df, path)
+        return read_text(df.sparkSession, path, df.schema)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    # Text formats carry no types, so column names go in a header and types come from the rows written.
-    writer.option("header", True).save(path)
-    reader = df.sparkSession.read.format(fmt).option("header", True)
+    writer.save(path)
+    reader = df.sparkSession.read.format(fmt)
     return (reader if fmt == "parquet" else reader.schema(df.schema)).load(path)
 
 
@@ -69,3 +78,40 @@ def replace_tables(outputs: dict[str, DataFrame], fmt: str = "parquet", parallel
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         futures = {path: pool.submit(replace_table, df, path, fmt) for path, df in outputs.items()}
         return {path: future.result() for path, future in futures.items()}
+
+
+_COMPLETE = "_COMPLETE"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and its class of paths."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+@contextmanager
+def new_version(spark: SparkSession, root: str) -> Iterator[str]:
+    """A folder for the next version of the tables under ``root``.
+
+    Readers see the version once the block ends, all its tables at once. If the block fails, its folder is
+    removed and the version before stays current. Earlier versions are kept for jobs
+    that still read them; remove them as your retention rules say.
+    """
+    folder = os.path.join(root, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    fs, hadoop_path = _file_system(spark, folder)
+    try:
+        yield folder
+    except BaseException:
+        fs.delete(hadoop_path(folder), True)
+        raise
+    fs.create(hadoop_path(folder, _COMPLETE), True).close()
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder of the latest complete version under ``root``."""
+    fs, hadoop_path = _file_system(spark, root)
+    found = fs.listStatus(hadoop_path(root)) if fs.exists(hadoop_path(root)) else []
+    complete = [s.getPath().getName() for s in found if fs.exists(hadoop_path(s.getPath(), _COMPLETE))]
+    if not complete:
+        raise FileNotFoundError(f"nothing has been stored under {root}")
+    return os.path.join(root, max(complete))
