@@ -1,56 +1,83 @@
 """How the sources of each language differ in the words they use.
 
-Documents become sparse vectors of term counts, which are summed by language and source.
-Each group of documents then gives every term of its language a smoothed share in
+Documents become sparse counts of their terms, which tasks add up by language and source before
+anything is shuffled. Each group of documents then gives every term of its language a smoothed share in
 parts per billion. Two sources are compared by the chi-square-like sum of (p - q)^2 / q over
 all terms. Terms that neither source has need no evaluation of their own, so the work
-follows the counts above zero. All shares and sums are exact integers.
+follows the counts above zero. All shares and sums are exact integers. No vocabulary
+is ever held in one place, as it grows with the documents.
 """
 
 from __future__ import annotations
 
 import string
+from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import saved
 from ledgerlens.llm.text import as_text
 
-#: What lies between terms: all of ASCII but letters.
-GAP = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 BILLION = 1_000_000_000
 FEWEST_DOCUMENTS = 3
 MOST_TERMS = 200
-_ANY_SIZE = (1 << 31) - 1
+#: Counts that a task holds before it passes them on.
+COUNTS_HELD = 1_000_000
+#: Texts counted at once.
+TEXTS_AT_ONCE = 512
 
+#: For each byte of UTF-8: letters in lower case, bytes outside ASCII as they are, all others as a space.
+_LETTERS = bytes(b if b > 127 or chr(b) in string.ascii_lowercase else b + 32 if chr(b) in string.ascii_uppercase else 32 for b in range(256))
 
-def _terms(text: Column) -> Column:
-    """Runs of letters and of characters outside ASCII, A-Z in lower case."""
-    plain = F.octet_length(text) == F.char_length(text)
-    lower = F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.array_remove(F.split(lower, GAP), "")
 
+def _count(numbers: dict[tuple[str, str], int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A step that counts terms, and documents with them, for each numbered group of language and source."""
 
-def term_counts(docs: DataFrame, fewest_documents: int) -> DataFrame:
-    """``lang``, ``term``, ``source`` and ``count`` of the terms in at least so many documents of their language.
+    def passed_on(held: dict[int, tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        for number, (counts, documents) in held.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(counts), number, np.int32)), pa.array(list(counts), pa.binary()).cast(pa.string()),
+                 pa.array(list(counts.values()), pa.int64()), pa.array([documents[t] for t in counts], pa.int64())],
+                ["number", "term", "count", "documents"])
+        held.clear()
 
-    ``docs`` has columns lang, source and text. Terms carry their language, so that one model holds a vocabulary for each.
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, tuple[Counter, Counter]] = {}
+        for batch in chain.from_iterable((b.slice(i, TEXTS_AT_ONCE) for i in range(0, len(b), TEXTS_AT_ONCE)) for b in batches):
+            langs, sources = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            texts = batch.column(2).cast(pa.binary())
+            for lang, source, text in zip(langs, sources, texts, strict=True):
+                terms = text.as_py().translate(_LETTERS).split()
+                counts, documents = held.setdefault(numbers[lang, source], (Counter(), Counter()))
+                counts.update(terms)
+                documents.update(set(terms))
+            if sum(len(counts) for counts, _ in held.values()) > COUNTS_HELD:
+                yield from passed_on(held)
+        yield from passed_on(held)
+
+    return step
+
+
+def term_counts(docs: DataFrame, numbers: dict[tuple[str, str], int], fewest_documents: int) -> DataFrame:
+    """The terms in at least so many documents of their language: ``lang``, ``term``, ``in_lang`` and ``held``.
+
+    ``docs`` has columns lang, source and text without nulls; ``numbers`` has a number for each language and source.
+    ``held`` lists the counts by number, and ``in_lang`` is their sum. A term is a run of letters and of
+    characters outside ASCII, with A-Z in lower case.
     """
-    marked = docs.select("lang", "source", F.transform(_terms(F.col("text")), lambda t: F.concat_ws("\0", "lang", t)).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=fewest_documents, vocabSize=_ANY_SIZE).fit(marked)
-    vocabulary = docs.sparkSession.createDataFrame(enumerate(model.vocabulary), "index int, marked string")
-    vector = F.unwrap_udt("vector")
-    counts = (
-        model.transform(marked).select("source", F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))).alias("x"))
-        .groupBy("source", "x.index").agg(F.sum("x.n").cast("long").alias("count"))
-    )
-    return counts.join(vocabulary, "index").select(
-        F.substring_index("marked", "\0", 1).alias("lang"), F.substring_index("marked", "\0", -1).alias("term"), "source", "count")
+    langs = docs.sparkSession.createDataFrame([(n, lang) for (lang, _), n in numbers.items()], "number int, lang string")
+    counted = docs.select("lang", "source", "text").mapInArrow(_count(numbers), "number int, term string, count long, documents long")
+    # One exchange serves both steps.
+    by_source = counted.join(F.broadcast(langs), "number").repartition("lang", "term").groupBy("lang", "term", "number").agg(
+        F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    return by_source.groupBy("lang", "term").agg(
+        F.collect_list(F.struct("number", "count")).alias("held"), F.sum("count").alias("in_lang"), F.sum("documents").alias("documents"),
+    ).where(F.col("documents") >= fewest_documents).drop("documents")
 
 
 def _share(count: Column, size: Column) -> Column:
@@ -133,28 +160,26 @@ def audit_sources(docs: DataFrame, fewest_documents: int = FEWEST_DOCUMENTS, mos
     names of all groups of documents pass the driver, fewer than the pairs in the result.
     """
     docs = docs.select(as_text(lang_column).alias("lang"), as_text(source_column).alias("source"), as_text(text_column).alias("text"))
-    counts = saved(term_counts(docs, fewest_documents))
-    vocabularies = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("count").alias("words"))
-    sums = counts.groupBy("lang", "source").agg(F.sum("count").alias("count"))
-    found = (docs.select("lang", "source").distinct().join(sums, ["lang", "source"], "left").join(vocabularies, "lang", "left")
-             .select("lang", "source", F.coalesce(F.col("count") + F.col("terms"), "terms", F.lit(0)).alias("size"),
-                     F.coalesce(F.col("words") + F.col("terms"), F.lit(0)).alias("lang_size")).orderBy("lang", "source").collect())
-    groups = docs.sparkSession.createDataFrame([(i, *row) for i, row in enumerate(found)],
-                                               "number int, lang string, source string, size long, lang_size long")
-    by_lang = [np.array([i for i, row in enumerate(found) if row["lang"] == lang]) for lang in sorted({row["lang"] for row in found})]
-
-    per_term = saved(counts.join(groups, ["lang", "source"]).groupBy("lang", "term").agg(
-        F.collect_list(F.struct("number", "count")).alias("held"), F.sum("count").alias("in_lang")))
+    names = sorted(tuple(row) for row in docs.select("lang", "source").distinct().collect())
+    per_term = saved(term_counts(docs, {name: i for i, name in enumerate(names)}, fewest_documents))
+    used = per_term.select("lang", "term", "in_lang", F.explode("held").alias("x")).select("lang", "term", "in_lang", "x.*")
+    in_lang = {row["lang"]: (row["terms"], row["words"]) for row in per_term.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("terms"), F.sum("in_lang").alias("words")).collect()}
+    in_source = dict(map(tuple, used.groupBy("number").agg(F.sum("count")).collect()))
+    sizes = [(i, *name, in_source.get(i, 0) + in_lang.get(name[0], (0, 0))[0], sum(in_lang.get(name[0], (0, 0)))) for i, name in enumerate(names)]
+    groups = docs.sparkSession.createDataFrame(sizes, "number int, lang string, source string, size long, lang_size long")
+    by_lang = [np.array([i for i, name in enumerate(names) if name[0] == lang]) for lang in sorted({name[0] for name in names})]
+
     partial = per_term.select("held").mapInArrow(
-        _compare(by_lang, np.array([row["size"] for row in found], np.int64)), "a int, b int, value long")
+        _compare(by_lang, np.array([row[3] for row in sizes], np.int64)), "a int, b int, value long")
     distances = partial.groupBy("a", "b").agg(F.sum("value").alias("value"))
     one, other = groups.select("lang", "source", F.col("number").alias("a")), groups.select("lang", F.col("source").alias("item"), F.col("number").alias("b"))
     pairs = one.join(other, "lang").where("a <> b").join(distances, ["a", "b"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
 
-    used = per_term.select("term", "in_lang", F.explode("held").alias("x")).select("term", "in_lang", "x.*").join(groups, "number")
-    used = used.withColumns({"p": _share(F.col("count"), F.col("size")), "q": _share(F.col("in_lang"), F.col("lang_size"))})
-    terms = used.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
-                                       F.expr("(p - q) * (p - q) div q").alias("value"))
+    shares = used.drop("lang").join(groups, "number").withColumns(
+        {"p": _share(F.col("count"), F.col("size")), "q": _share(F.col("in_lang"), F.col("lang_size"))})
+    terms = shares.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
+                                         F.expr("(p - q) * (p - q) div q").alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     return pairs.withColumn("rank", rank).unionByName(terms.withColumn("rank", rank).where(F.col("rank") <= most_terms))
