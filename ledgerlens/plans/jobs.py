@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORTING_DAY
-from ledgerlens.operators import behaviour, history, insights, people, quality, reports, windows
+from ledgerlens.operators import behaviour, history, insights, people, quality, reports, spending, windows
 from ledgerlens.plans.context import BankDataset
 
 
@@ -309,3 +309,13 @@ def inactivity_forecast(spark: SparkSession, raw_dir: str, cutoff: date = behavi
 
 def behaviour_clusters(spark: SparkSession, raw_dir: str, k: int = behaviour.CLUSTERS) -> DataFrame:
     return behaviour.behaviour_clusters(_ds(spark, raw_dir).profile, k)
+
+
+def activity_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    ds = _ds(spark, raw_dir)
+    return spending.activity_cube(ds.customers, ds.accounts, ds.transactions)
+
+
+def peer_spending_comparison(spark: SparkSession, raw_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    ds = _ds(spark, raw_dir, as_of)
+    return spending.peer_spending_comparison(ds.customers, ds.accounts, ds.transactions, as_of)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import REPORTING_DAY
-from ledgerlens.operators import people, quality, reports
+from ledgerlens.operators import people, quality, repayment, reports
 from ledgerlens.plans.context import BankDataset
 from ledgerlens.schemas import SPECS, TABLE_ORDER
 from ledgerlens.sources import loading
@@ -121,6 +121,13 @@ def merged_customer_profiles(spark: SparkSession, raw_dir: str, as_of: date = RE
     return people.merged_customer_profiles(ds.profile, persons, as_of)
 
 
+def loan_repayment_schedule(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store every payment of the active loans, and beside it the loans without a schedule with the reason."""
+    plans, without = repayment.repayment_plans(BankDataset(spark, raw_dir).loans)
+    paths = [warehouse_path(spark, "loan_repayment", name, warehouse=warehouse) for name in ("schedules", "without_schedule")]
+    return replace_tables(dict(zip(paths, (plans, without), strict=True)))[paths[0]]
+
+
 def quality_checks(ds: BankDataset) -> dict[str, DataFrame]:
     """Every data-quality check, by name; key and link checks read the raw tables."""
     return {
