@@ -62,7 +62,9 @@ def brute_leaks(rows, items):
         yield doc, len(words), len(hit), sorted(found)
 
 
-def test_benchmark_passages(spark, rows):
+@pytest.mark.parametrize("most_bytes", [contamination.MOST_BROADCAST_BYTES, -1])
+def test_benchmark_passages(spark, rows, monkeypatch, most_bytes):
+    monkeypatch.setattr(contamination, "MOST_BROADCAST_BYTES", most_bytes)
     docs, benchmark = table(spark, rows), spark.createDataFrame(items(rows), ITEMS)
     found = contamination.find_contamination(docs, benchmark)
     same(found.drop("hits").collect(), brute_leaks(rows, items(rows)))
