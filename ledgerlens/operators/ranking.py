@@ -34,7 +34,7 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(DEFAULT_BUCKETS, min(configured, MAX_BUCKETS))
 
 
-def _bounds_at_or_below(bounds: Column, v: Column, count: int) -> Column:
+def bounds_at_or_below(bounds: Column, v: Column, count: int) -> Column:
     """How many of the ``count`` ascending ``bounds`` are <= ``v``.
 
     A binary search that folds over its step widths, so the plan stays the same size
@@ -64,7 +64,7 @@ def value_positions(df: DataFrame, value: str, buckets: int | None = None) -> Da
     # The bounds are attached once as a column, so the subquery runs once; the
     # binary search then reads that column. Larger values get smaller bucket
     # numbers; null values come last.
-    bucket = F.when(v.isNull(), F.lit(1)).otherwise(-_bounds_at_or_below(F.col("_bounds"), v, p - 1))
+    bucket = F.when(v.isNull(), F.lit(1)).otherwise(-bounds_at_or_below(F.col("_bounds"), v, p - 1))
     tagged = counts.withColumn("_bounds", bounds).withColumn("_bucket", bucket).drop("_bounds")
 
     totals = tagged.groupBy("_bucket").agg(

@@ -112,7 +112,7 @@ def _run(query: StreamingQuery, table: KeyedTable) -> DataFrame:
 # ------------------------------------------------------------------ monthly flows
 
 def monthly_flows_table(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
-    return KeyedTable(spark, paths.table, ["Transaction_Month"], MONTHLY_FLOWS_SCHEMA)
+    return KeyedTable(spark, paths.table, ["Transaction_Month"], MONTHLY_FLOWS_SCHEMA, buckets=1)
 
 
 def start_monthly_flows(spark: SparkSession, paths: StreamPaths, available_now: bool = True,
@@ -136,7 +136,7 @@ def stream_monthly_flows(spark: SparkSession, paths: StreamPaths,
 # --------------------------------------------------------------- fraud by channel
 
 def channel_fraud_table(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
-    return KeyedTable(spark, paths.table, ["Channel"], CHANNEL_FRAUD_SCHEMA)
+    return KeyedTable(spark, paths.table, ["Channel"], CHANNEL_FRAUD_SCHEMA, buckets=1)
 
 
 def _with_fraud_rate(batch: DataFrame) -> DataFrame:

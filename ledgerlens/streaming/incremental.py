@@ -12,7 +12,7 @@ checkpoint) and merges each micro-batch into stored tables:
   start to disagree in a later batch is removed;
 * ``quarantine``: refused keys with their reason and copy count.
 
-Each micro-batch touches only the keys it carries. Replaying a micro-batch id
+Each micro-batch reads and rewrites only the hash buckets that hold its keys. Replaying a micro-batch id
 rewrites the same versions, and re-delivered identical rows change nothing but
 copy counts. The profile refresh then recomputes only customers owning an
 account whose transactions changed, and upserts them into the stored profile.
@@ -41,7 +41,7 @@ from ledgerlens.sources.loading import (
     key_verdict,
     merge_key_aggregates,
 )
-from ledgerlens.streaming.store import KeyedTable, cast_to
+from ledgerlens.streaming.store import BUCKETS, KeyedTable, cast_to
 
 SPEC = SPECS[TRANSACTIONS]
 KEY = SPEC.key
@@ -98,18 +98,17 @@ class IncrementalPaths:
 class TransactionLoad:
     """Merges raw transaction batches into the stored loaded transactions."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, accounts: DataFrame):
+    def __init__(self, spark: SparkSession, tables_dir: str, accounts: DataFrame, buckets: int = BUCKETS):
         self.spark = spark
-        self.stats = KeyedTable(spark, f"{tables_dir}/key_stats", [KEY], _stats_schema())
-        self.loaded = KeyedTable(spark, f"{tables_dir}/transactions", [KEY], TRANSACTIONS_SCHEMA)
-        self.quarantine = KeyedTable(spark, f"{tables_dir}/quarantine", [KEY], QUARANTINE_SCHEMA)
+        self.stats = KeyedTable(spark, f"{tables_dir}/key_stats", [KEY], _stats_schema(), buckets)
+        self.loaded = KeyedTable(spark, f"{tables_dir}/transactions", [KEY], TRANSACTIONS_SCHEMA, buckets)
+        self.quarantine = KeyedTable(spark, f"{tables_dir}/quarantine", [KEY], QUARANTINE_SCHEMA, buckets)
         self.account_keys = accounts.select(F.col("Account_ID").alias("_parent_key")).distinct()
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch; returns the changed keys with their old and new Account_ID."""
-        incoming = key_aggregates(flag_too_long(batch, SPEC), SPEC)
-        previous = self.stats.read(before=batch_id)
-        touched = previous.join(incoming.select(KEY), KEY, "left_semi")
+        incoming = key_aggregates(flag_too_long(batch, SPEC), SPEC).cache()
+        touched = self.stats.matching(incoming, before=batch_id)
         merged = merge_key_aggregates(touched.unionByName(incoming), SPEC).cache()
         self.stats.upsert(cast_to(merged, self.stats.schema), batch_id)
 
@@ -126,7 +125,7 @@ class TransactionLoad:
         accepted_rows = decided.where(F.col("_accepted")).select(*SPEC.columns)
         refused = decided.where(~F.col("_accepted"))
 
-        old_rows = self.loaded.read(before=batch_id).join(incoming.select(KEY), KEY, "left_semi")
+        old_rows = self.loaded.matching(incoming, before=batch_id)
         changed_accounts = (
             old_rows.select(KEY, F.col("Account_ID").alias("_old_account"))
             .join(decided.select(KEY, F.when(F.col("_accepted"), F.col("Account_ID")).alias("_new_account")),
@@ -138,8 +137,8 @@ class TransactionLoad:
         self.quarantine.upsert(
             refused.select(KEY, "reason", F.col("_copies").alias("copies")), batch_id,
             deleted_keys=accepted_rows.select(KEY))
-        merged.unpersist()
-        decided.unpersist()
+        for used in (incoming, merged, decided):
+            used.unpersist()
         return changed_accounts
 
 

@@ -10,6 +10,7 @@ import random
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -92,7 +93,8 @@ def random_transactions(spark, seed=7, rows=4000):
     return cleaning.clean_transactions(spark.createDataFrame(data, TRANSACTIONS_SCHEMA))
 
 
-def test_chunked_windows_equal_plain_windows(spark):
+@pytest.mark.parametrize("crowded_rows", [windows.CROWDED_ROWS, 20])
+def test_chunked_windows_equal_plain_windows(spark, crowded_rows):
     t = random_transactions(spark)
     w = Window.partitionBy("Account_ID").orderBy(F.col("Transaction_Date").asc_nulls_first(), "Transaction_ID")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -103,13 +105,29 @@ def test_chunked_windows_equal_plain_windows(spark):
         F.first("Transaction_Date").over(running).alias("first"),
     )
     expected = {r.Transaction_ID: (r.next, r.run, r.first) for r in plain.collect()}
-    nxt = {r.Transaction_ID: r.Next_Transaction_Date for r in windows.next_transaction_date(t).collect()}
-    run = {r.Transaction_ID: r.Running_Balance_Change for r in windows.running_balance_change(t).collect()}
-    first = {r.Transaction_ID: r.First_Transaction_Date for r in windows.first_transaction_date(t).collect()}
+    nxt = {r.Transaction_ID: r.Next_Transaction_Date for r in windows.next_transaction_date(t, crowded_rows).collect()}
+    run = {r.Transaction_ID: r.Running_Balance_Change for r in windows.running_balance_change(t, crowded_rows).collect()}
+    first = {r.Transaction_ID: r.First_Transaction_Date for r in windows.first_transaction_date(t, crowded_rows).collect()}
     assert {k: (nxt[k], run[k], first[k]) for k in expected} == expected
     assert len(nxt) == len(run) == len(first) == len(expected)
 
 
+def test_a_crowded_month_spreads_over_many_even_chunks(spark):
+    """An account has a third of all rows in one month, most of them on one day (made up)."""
+    data = [(i, 1 if i % 3 == 0 else 10 + i, date(2024, 5, 3 if i % 5 else 1 + i % 28), "Transfer", D(i % 7), "In", "G", "Web", "T",
+             False) for i in range(30_000)]
+    t = cleaning.clean_transactions(spark.createDataFrame(data, TRANSACTIONS_SCHEMA))
+    chunks = windows._in_slices(t, 1000).groupBy("Account_ID", "Transaction_Month", windows.SLICE).count()
+    sizes = [r["count"] for r in chunks.where("Account_ID = 1").collect()]
+    assert len(sizes) > 200 and max(sizes) < 100 and sum(sizes) == 10_000
+    assert chunks.where("Account_ID <> 1").agg(F.max(windows.SLICE)).first()[0] == 0
+    run = windows.running_balance_change(t, 1000).where("Account_ID = 1").orderBy("Transaction_Date", "Transaction_ID").collect()
+    total = D(0)
+    for r in run:
+        total += r.Signed_Amount
+        assert r.Running_Balance_Change == total
+
+
 def test_distributed_ranks_equal_builtin_ranks(spark):
     rnd = random.Random(3)
     values = [(i, D(rnd.choice([0, 0, 0, 5, 10, 10, 15]) * 100 + rnd.randrange(3)) / 100) for i in range(3000)]

@@ -9,11 +9,14 @@ import os
 from datetime import date
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import types as T
 
 from ledgerlens.operators import cleaning, marts
 from ledgerlens.schemas import ACCOUNTS_SCHEMA, CUSTOMERS_SCHEMA, LOANS_SCHEMA, TRANSACTIONS_SCHEMA
 from ledgerlens.sources.loading import load_bank_tables
 from ledgerlens.streaming import flows, incremental
+from ledgerlens.streaming.store import KeyedTable
 from tests.conftest import rows_of
 
 D = Decimal
@@ -134,3 +137,43 @@ def test_incremental_load_ignores_a_redelivered_batch(spark, scratch):
     twice = rows_of(incremental.incremental_transaction_load(spark, paths, loaded).collect())
     assert once == twice
     assert [r[0] for r in once] == [1, 2, 3, 4]
+
+
+def bucket_files(folder):
+    return {os.path.join(at, f) for at, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    path = os.path.join(scratch, "keyed")
+    table = KeyedTable(spark, path, ["k"], schema, buckets=8)
+
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), schema)
+
+    def content(**which):
+        return {r.k: r.v for r in table.read(**which).collect()}
+
+    table.upsert(rows(*[(i, "old") for i in range(50)], (None, "none")), 0)
+    first = bucket_files(path)
+    table.upsert(rows((7, "new")), 1)
+    assert first < bucket_files(path)
+    assert len({os.path.dirname(f) for f in bucket_files(path) - first}) == 1
+    expected = {i: "old" for i in range(50)} | {None: "none", 7: "new"}
+    assert content() == expected
+    assert content(before=1) == expected | {7: "old"}
+    assert [r.v for r in table.matching(rows((7, "")), before=1).collect()] == ["old"]
+
+    # The same batch again changes nothing; a bucket that loses all its rows stays empty.
+    table.upsert(rows((7, "new")), 1)
+    assert content() == expected
+    table.upsert(rows(), 2, deleted_keys=rows(*[(i, "") for i in range(50)], (None, "")))
+    assert content() == {}
+    table.upsert(rows((7, "last")), 3)
+    assert content() == {7: "last"} and content(before=3) == {}
+
+    # Files with two newer versions of their bucket are gone, others stay.
+    versions = [os.path.basename(os.path.dirname(os.path.dirname(f))) for f in bucket_files(path)]
+    assert versions.count("v=0-of-8") >= 1 and versions.count("v=1-of-8") == 0
+    with pytest.raises(ValueError):
+        KeyedTable(spark, path, ["k"], schema, buckets=4).read()
