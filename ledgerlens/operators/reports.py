@@ -153,10 +153,12 @@ def monthly_active_customers(txn: DataFrame, acct: DataFrame) -> DataFrame:
 def approx_monthly_active_customers(txn: DataFrame, acct: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct customers and accounts per month (HyperLogLog++ sketches).
 
-    Sketches merge map-side, so each month costs a fixed-size buffer per task
-    however many accounts and customers it has, and no distinct step comes first.
+    Transactions are reduced to distinct (account, month) pairs before they meet the
+    accounts. Sketches merge map-side, so each month then costs a fixed-size buffer per task
+    however many customers it has.
     """
-    owned = txn.select("Account_ID", "Transaction_Month").join(acct.select("Account_ID", "Customer_ID"), "Account_ID")
+    active = txn.select("Account_ID", "Transaction_Month").distinct()
+    owned = active.join(acct.select("Account_ID", "Customer_ID"), "Account_ID")
     return owned.groupBy("Transaction_Month").agg(
         F.approx_count_distinct("Customer_ID", rsd).cast("double").alias("Active_Customers_Estimate"),
         F.approx_count_distinct("Account_ID", rsd).cast("double").alias("Active_Accounts_Estimate"),

@@ -11,8 +11,8 @@ in, the next chunk's first date, the account's first date) is computed on the
 small per-chunk table and fed into the same window as one marker row per
 chunk. There is no join back, and one big shuffle per operator.
 
-Crowded months are found by a sketch of frequent values, which costs one scan
-of two columns and no shuffle. Only their rows are read again, for the
+Crowded months are found beforehand by a sketch of frequent values, which costs
+one scan of two columns and no shuffle. Only their rows are read again, for the
 quantiles of date and id at which they are cut. Sketch and quantiles only
 balance the work; results are exact.
 
@@ -61,20 +61,23 @@ def _in_slices(rows: DataFrame, crowded_rows: int) -> DataFrame:
     Slices follow booking order, and rows with the same date and id share one.
     """
     month_key = F.xxhash64(ACCOUNT, MONTH)
-    last_id = (1 << ID_BITS) - 1
-    position = (F.coalesce(F.dayofmonth(DATE), F.lit(0)).cast("bigint") * (1 << ID_BITS)
-                + F.least(F.greatest(F.coalesce(TXN_ID, F.lit(0)), F.lit(0)), F.lit(last_id)))
-    crowded = (
+    crowded = [r[0] for r in (
         rows.select(month_key.alias("_key"))
         .agg(F.expr(f"approx_top_k(_key, {MAX_CROWDED_MONTHS})").alias("_top"), F.count(F.lit(1)).alias("_all"))
         .select(F.explode("_top").alias("_month"), "_all")
         .where((F.col("_month.count") > crowded_rows) & (F.col("_month.count") * MAX_CROWDED_MONTHS > F.col("_all")))
-        .select(F.col("_month.item").alias("_key"))
-    )
+        .select("_month.item").collect()
+    )]
+    if not crowded:
+        return rows.withColumn(SLICE, F.lit(0))
+    last_id = (1 << ID_BITS) - 1
+    position = (F.coalesce(F.dayofmonth(DATE), F.lit(0)).cast("bigint") * (1 << ID_BITS)
+                + F.least(F.greatest(F.coalesce(TXN_ID, F.lit(0)), F.lit(0)), F.lit(last_id)))
     cuts = (
-        rows.select(month_key.alias("_key"), position.alias("_position")).join(F.broadcast(crowded), "_key")
+        rows.select(month_key.alias("_key"), position.alias("_position")).where(F.col("_key").isin(crowded))
         .groupBy("_key").agg(F.percentile_approx("_position", [i / SLICES for i in range(1, SLICES)]).alias("_cuts"))
     )
+    # At most MAX_CROWDED_MONTHS rows of SLICES numbers, 2 MB.
     return (
         rows.withColumn("_key", month_key).join(F.broadcast(cuts), "_key", "left")
         .withColumn(SLICE, F.when(F.col("_cuts").isNull(), 0).otherwise(
