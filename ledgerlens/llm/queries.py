@@ -108,7 +108,7 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by source and language, from the first batch of a new rollup."""
     totals = TokenTotals(spark, _new_folder(spark, "token-totals"))
-    totals.commit(0, inserted=count_tokens(_table(spark, folder, "documents"), tokenizer(), TOKENIZER))
+    totals.commit(0, count_tokens(_table(spark, folder, "documents"), tokenizer(), TOKENIZER))
     return totals.read()
 
 
