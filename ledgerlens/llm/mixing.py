@@ -6,7 +6,9 @@ over which a seeded hash spreads its documents; a shard may be smaller than a bl
 all its words, and the first blocks in the order of the hash once more.
 
 What is decided for a shard is a place in the hash order, so documents look up
-their share by source and shard and are not shuffled themselves.
+their share by source and shard. The table of shards is stored and measured: up to
+``SENT_BYTES`` it is sent to all tasks, and documents are not shuffled. A larger one, as with
+millions of sources, is joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ from ledgerlens.llm.text import as_text, words
 BLOCK_WORDS = 32
 DOCS_PER_SHARD = 2000
 MAX_SHARDS = 4096
+SENT_BYTES = 32 << 20
+#: What a shard takes in that table beside its source's name.
+SHARD_BYTES = 100
 
 
 def apportion(votes: list[int], seats: int) -> list[int]:
@@ -124,7 +129,10 @@ def _mix(rows: DataFrame, place: Column, source: str, size: Column, weights: lis
     )
     if whole:
         plan = plan.groupBy("source").applyInPandas(_whole_ends, plan.schema)
-    plan = plan.withColumnsRenamed({"source": "_source", "shard": "_shard"})
+    plan = saved(plan.withColumnsRenamed({"source": "_source", "shard": "_shard"}))
+    needed = plan.agg(F.sum(F.coalesce(F.octet_length("_source"), F.lit(0)) + SHARD_BYTES)).first()[0] or 0
+    if needed <= SENT_BYTES:
+        plan = F.broadcast(plan)
     once_more = (
         F.when(F.col("place") < F.col("end"), F.col("size"))
         .when(F.col("place") == F.col("end"), F.floor(F.col("size") * F.col("part") + 1e-6)).otherwise(0)
