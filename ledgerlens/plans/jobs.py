@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORTING_DAY
-from ledgerlens.operators import behaviour, history, insights, people, quality, reports, spending, windows
+from ledgerlens.operators import behaviour, fraud, history, insights, people, quality, reports, spending, windows
 from ledgerlens.plans.context import BankDataset
 
 
@@ -311,6 +311,10 @@ def behaviour_clusters(spark: SparkSession, raw_dir: str, k: int = behaviour.CLU
     return behaviour.behaviour_clusters(_ds(spark, raw_dir).profile, k)
 
 
+def fraud_scores(spark: SparkSession, raw_dir: str, cutoff: date = fraud.SCORES_FROM) -> DataFrame:
+    return fraud.fraud_scores(_ds(spark, raw_dir).transactions, cutoff)
+
+
 def activity_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
     ds = _ds(spark, raw_dir)
     return spending.activity_cube(ds.customers, ds.accounts, ds.transactions)

@@ -7,6 +7,7 @@ survives the loss of any executor that computed it.
 
 from __future__ import annotations
 
+import secrets
 from datetime import date
 from functools import reduce
 
@@ -14,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import REPORTING_DAY
-from ledgerlens.operators import people, quality, repayment, reports
+from ledgerlens.operators import cleaning, marts, masking, people, quality, repayment, reports
 from ledgerlens.plans.context import BankDataset
 from ledgerlens.schemas import SPECS, TABLE_ORDER
 from ledgerlens.sources import loading
-from ledgerlens.sources.storage import replace_table, replace_tables, warehouse_path
+from ledgerlens.sources.storage import new_version, replace_table, replace_tables, warehouse_path
 
 VIEW_NAMES = [
     "vw_clean_customers", "vw_clean_accounts", "vw_clean_transactions", "vw_clean_loans",
@@ -128,6 +129,21 @@ def loan_repayment_schedule(spark: SparkSession, raw_dir: str, warehouse: str |
     return replace_tables(dict(zip(paths, (plans, without), strict=True)))[paths[0]]
 
 
+def masked_test_dataset(spark: SparkSession, raw_dir: str, secret: str | None = None, as_of: date = REPORTING_DAY,
+                        warehouse: str | None = None) -> DataFrame:
+    """Store a copy of the loaded tables without real names and ids, and return the customer profile of the copy.
+
+    The copy is a new version under ``masked`` in the warehouse. The same ``secret`` gives the same copy again; it
+    is not stored. Without one, a random secret is drawn and forgotten, so nobody can find the old ids.
+    """
+    masked = masking.mask_tables(BankDataset(spark, raw_dir).loaded, secret or secrets.token_hex(32))
+    with new_version(spark, warehouse_path(spark, "masked", warehouse=warehouse)) as folder:
+        stored = replace_tables({f"{folder}/{name}": rows for name, rows in masked.by_name().items()})
+    customers, accounts, transactions, loans = stored.values()
+    return marts.customer_360(cleaning.clean_customers(customers, as_of), cleaning.clean_accounts(accounts, as_of),
+                              cleaning.clean_transactions(transactions), cleaning.clean_loans(loans, as_of), as_of)
+
+
 def quality_checks(ds: BankDataset) -> dict[str, DataFrame]:
     """Every data-quality check, by name; key and link checks read the raw tables."""
     return {

@@ -56,9 +56,14 @@ def report_body(name: str) -> str:
     return _report_files()[name].read_text().strip()
 
 
+def over_bank_tables(select: str) -> str:
+    """A ``SELECT`` that may use the shared definitions, as a complete statement."""
+    return _prefix() + select
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for one report."""
-    return _prefix() + report_body(name)
+    return over_bank_tables(report_body(name))
 
 
 def all_reference_sql() -> dict[str, str]:
