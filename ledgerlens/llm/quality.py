@@ -100,8 +100,8 @@ def vote_weights(combinations: list[tuple[list[int], int]]) -> tuple[float, list
     """What each vote says about a text: log odds of good against bad.
 
     ``combinations`` are votes with how often they occur. Returns the log odds before any vote
-    and, for each rule, those of the votes -1, 0 and 1. The first guess takes a text for bad if any
-    rule says so.
+    and, for each rule, those of the votes -1, 0 and 1. A rule is judged on the texts it votes on; its silence (0)
+    says nothing. The first guess takes a text for bad if any rule says so.
     """
     good = [0.1 if -1 in votes else 0.9 for votes, _ in combinations]
     start, weights = 0.0, [[0.0] * 3 for _ in RULES]
@@ -110,10 +110,11 @@ def vote_weights(combinations: list[tuple[list[int], int]]) -> tuple[float, list
                 for side in (good, [1 - p for p in good])]
         start = log(mass[0] / mass[1])
         for rule, weight in enumerate(weights):
-            for vote in (-1, 0, 1):
-                held = [(n, p) for (votes, n), p in zip(combinations, good, strict=True) if votes[rule] == vote]
-                seen = (sum(n * p for n, p in held) + 0.5, sum(n * (1 - p) for n, p in held) + 0.5)
-                weight[vote + 1] = log(seen[0] / mass[0]) - log(seen[1] / mass[1])
+            held = {vote: [(n, p) for (votes, n), p in zip(combinations, good, strict=True) if votes[rule] == vote] for vote in (-1, 1)}
+            seen = {vote: (sum(n * p for n, p in texts) + 0.5, sum(n * (1 - p) for n, p in texts) + 0.5) for vote, texts in held.items()}
+            voted = [seen[-1][side] + seen[1][side] for side in (0, 1)]
+            for vote, (among_good, among_bad) in seen.items():
+                weight[vote + 1] = log(among_good / voted[0]) - log(among_bad / voted[1])
         odds = [start + sum(w[v + 1] for w, v in zip(weights, votes, strict=True)) for votes, _ in combinations]
         good = [1 / (1 + 2.718281828459045 ** -max(-50.0, min(50.0, o))) for o in odds]
     return start, weights
