@@ -5,6 +5,7 @@ Rows are made up for the tests.
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import date
 from decimal import Decimal
@@ -66,6 +67,30 @@ def test_stream_monthly_flows_survives_restart(spark, scratch):
     }
 
 
+def state_providers(checkpoint):
+    """The state store providers that a stream's checkpoint names."""
+    offsets = os.path.join(checkpoint, "offsets")
+    texts = [open(os.path.join(offsets, name)).read() for name in os.listdir(offsets) if name.isdigit()]
+    return {json.loads(text.splitlines()[1])["conf"][flows.STATE_PROVIDER].rsplit(".", 1)[1] for text in texts}
+
+
+@pytest.mark.parametrize("job", [flows.stream_account_balances])
+def test_stream_state_is_kept_on_disk(spark, tmp_path, job):
+    paths = flows.StreamPaths(*(str(tmp_path / name) for name in ("in", "ck", "table")))
+    deliver(spark, paths.source, FIRST)
+    accounts = [spark.createDataFrame([(10, 1)], "Account_ID long, Customer_ID long")] if job is flows.stream_customer_totals else []
+    assert job(spark, paths, *accounts).count() > 0
+    assert state_providers(paths.checkpoint) == {"RocksDBStateStoreProvider"}
+    assert spark.conf.get(flows.STATE_PROVIDER, None) is None
+
+
+def test_rows_that_differ_in_the_place_of_a_null_are_no_redeliveries(spark):
+    rows = [row(1, 10, None, D("1.00"), None, "x"), row(1, 10, None, D("1.00"), "x", None), row(1, 10, None, D("1.00"), "x", None),
+            row(2, 10, None, None), row(2, None, None, D("10.00")), row(2, 10, None, None)]
+    kept = flows.without_redeliveries(spark.createDataFrame(rows, TRANSACTIONS_SCHEMA)).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, set(rows)))
+
+
 def test_stream_fraud_and_balances(spark, scratch):
     fraud = run_twice(spark, scratch, "fraud", lambda p: flows.stream_fraud_rate_by_channel(spark, p, 1))
     got = {r.Channel: (r.Transactions_Count, r.Fraud_Count, r.Fraud_Rate_Pct) for r in fraud.collect()}
