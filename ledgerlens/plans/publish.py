@@ -43,7 +43,7 @@ def rejected_rows(spark: SparkSession, raw_dir: str, warehouse: str | None = Non
     ds = BankDataset(spark, raw_dir)
     raw, loaded = ds.raw.by_name(), ds.loaded.by_name()
     paths = {name: loading.quarantine_path(spark, name, warehouse) for name in TABLE_ORDER}
-    stored = replace_tables({path: loading.refused_records(raw[name], SPECS[name], loaded[name])
+    stored = replace_tables({path: loading.screen_table(raw[name], SPECS[name], loaded.get(SPECS[name].parent)).refused
                              for name, path in paths.items()})
     return reduce(DataFrame.unionByName,
                   [loading.describe_refused(stored[path], SPECS[name]) for name, path in paths.items()])

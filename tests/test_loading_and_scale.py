@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, ranking, reports, windows
 from ledgerlens.plans.context import BankDataset
-from ledgerlens.schemas import ACCOUNTS_SCHEMA, CUSTOMERS_SCHEMA, LOANS_SCHEMA, TRANSACTIONS_SCHEMA
+from ledgerlens.schemas import ACCOUNTS_SCHEMA, CUSTOMERS_SCHEMA, LOANS_SCHEMA, SPECS, TRANSACTIONS, TRANSACTIONS_SCHEMA
 from ledgerlens.sources.loading import (
     load_bank_tables,
     read_loaded_tables,
     rejected_rows,
     reload_bank_dataset,
+    screen_table,
 )
 from tests.conftest import rows_of
 
@@ -218,3 +219,24 @@ def test_csv_source_round_trip_and_failfast(spark, scratch, data_root):
     import pytest
     with pytest.raises(Exception):
         read_raw(spark, bad_dir, "bank_loans", fmt="csv").collect()
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Transactions of which few are doubtful, in a session that takes every table for a large one."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(i, i % 7) + (None,) * 8 for i in (*range(50), 49)]
+    yield spark.createDataFrame(rows, TRANSACTIONS_SCHEMA), spark.createDataFrame([(i,) for i in range(6)], "Account_ID long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def shuffles_both_sides(df) -> bool:
+    return "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_screening_shuffles_no_whole_rows_for_a_few_doubtful_ones(large_tables):
+    transactions, accounts = large_tables
+    loaded = screen_table(transactions, SPECS[TRANSACTIONS], accounts).loaded
+    assert not shuffles_both_sides(loaded)
+    assert sorted(r.Transaction_ID for r in loaded.collect()) == [i for i in range(50) if i % 7 < 6]
