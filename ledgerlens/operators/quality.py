@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ledgerlens import REPORTING_DAY
 from ledgerlens.functions import direction_is
 from ledgerlens.schemas import SPECS, TABLE_ORDER
+from ledgerlens.sources.loading import missing_parents
 from ledgerlens.sources.raw import RawTables
+from ledgerlens.sources.storage import known_keys
 
 
 def key_violations(raw: DataFrame, table: str) -> DataFrame:
@@ -25,8 +27,8 @@ def key_violations(raw: DataFrame, table: str) -> DataFrame:
     repeated keys, identical ones collapsed with their multiplicity first.
     """
     spec = SPECS[table]
-    repeated = (raw.groupBy(F.col(spec.key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-                .where((F.col("_n") > 1) | F.col("_key").isNull()).select("_key"))
+    repeated = known_keys(raw.groupBy(F.col(spec.key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+                          .where((F.col("_n") > 1) | F.col("_key").isNull()).select("_key"))
     versions = raw.join(repeated, F.col(spec.key).eqNullSafe(F.col("_key")), "left_semi").groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(spec.key)
@@ -49,15 +51,12 @@ def primary_key_violations(raw: RawTables) -> DataFrame:
 def link_violations(child: DataFrame, child_table: str, parent: DataFrame) -> DataFrame:
     """Child rows whose non-null foreign key names no parent row (raw tables).
 
-    An anti join; adaptive execution broadcasts the parent keys when they are
-    small and splits a skewed child key otherwise.
+    Only distinct keys are compared with the parent's, so rows of a busy parent
+    are not shuffled.
     """
     spec = SPECS[child_table]
-    parent_spec = SPECS[spec.parent]
-    keys = parent.select(F.col(parent_spec.key).alias("_parent_key")).distinct()
     return (
-        child.where(F.col(spec.foreign_key).isNotNull())
-        .join(keys, F.col(spec.foreign_key) == F.col("_parent_key"), "left_anti")
+        child.join(known_keys(missing_parents(child, spec, parent)), F.col(spec.foreign_key) == F.col("_missing"), "left_semi")
         .select(
             F.lit(child_table).alias("child_table"),
             F.col(spec.key).cast("bigint").alias("child_key"),

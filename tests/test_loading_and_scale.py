@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, ranking, reports, windows
+from ledgerlens.operators import cleaning, quality, ranking, reports, windows
 from ledgerlens.plans.context import BankDataset
 from ledgerlens.schemas import ACCOUNTS_SCHEMA, CUSTOMERS_SCHEMA, LOANS_SCHEMA, SPECS, TRANSACTIONS, TRANSACTIONS_SCHEMA
 from ledgerlens.sources.loading import (
@@ -240,3 +240,9 @@ def test_screening_shuffles_no_whole_rows_for_a_few_doubtful_ones(large_tables):
     loaded = screen_table(transactions, SPECS[TRANSACTIONS], accounts).loaded
     assert not shuffles_both_sides(loaded)
     assert sorted(r.Transaction_ID for r in loaded.collect()) == [i for i in range(50) if i % 7 < 6]
+
+
+def test_key_checks_shuffle_no_whole_rows_for_a_few_repeated_keys(large_tables):
+    violations = quality.key_violations(large_tables[0], TRANSACTIONS)
+    assert not shuffles_both_sides(violations)
+    assert rows_of(violations.collect()) == [(TRANSACTIONS, 49, 2, 1)]
