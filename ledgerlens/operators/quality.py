@@ -133,8 +133,8 @@ def repeated_transaction_content(transactions: DataFrame) -> DataFrame:
     back (null-safe), so a large group never has to be sorted or held by one task.
     """
     content = F.xxhash64(*TRANSACTION_CONTENT)
-    candidates = (transactions.groupBy(content.alias("_content")).agg(F.count(F.lit(1)).alias("_n"))
-                  .where("_n > 1").select("_content"))
+    candidates = known_keys(transactions.groupBy(content.alias("_content")).agg(F.count(F.lit(1)).alias("_n"))
+                            .where("_n > 1").select("_content"))
     transactions = transactions.join(candidates, content == F.col("_content"), "left_semi")
     groups = (
         transactions.groupBy(*TRANSACTION_CONTENT)

@@ -246,3 +246,14 @@ def test_key_checks_shuffle_no_whole_rows_for_a_few_repeated_keys(large_tables):
     violations = quality.key_violations(large_tables[0], TRANSACTIONS)
     assert not shuffles_both_sides(violations)
     assert rows_of(violations.collect()) == [(TRANSACTIONS, 49, 2, 1)]
+
+
+def test_repeated_content_shuffles_no_whole_rows_to_find_it(large_tables):
+    transactions = large_tables[0].distinct()
+    again = transactions.where("Transaction_ID = 3").withColumn("Transaction_ID", F.lit(100).cast("long"))
+    dated = transactions.withColumn("Transaction_Date", F.date_add(F.lit(date(2026, 1, 1)), F.col("Transaction_ID").cast("int")))
+    repeats = quality.repeated_transaction_content(
+        dated.unionByName(again.withColumn("Transaction_Date", F.lit(date(2026, 1, 4)))))
+    semi_joins = [line for line in repeats._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftSemi" in line]
+    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
+    assert [(r.Transaction_ID, r.Original_Transaction_ID) for r in repeats.collect()] == [(100, 3)]
