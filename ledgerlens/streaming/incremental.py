@@ -4,14 +4,18 @@ New raw transaction files arrive in a landing folder; a Structured Streaming
 query picks them up (one or more files per micro-batch, restartable from its
 checkpoint) and merges each micro-batch into stored tables:
 
-* ``key_stats``: per Transaction_ID the mergeable key aggregates of every raw
-  row seen so far (copies, too-long flag, smallest and largest row). They
-  decide exactly as a full reload would whether a key's rows all agree,
-  whatever split and order the rows arrive in;
 * ``transactions``: the loaded rows, one per key, raw values. A key whose rows
   start to disagree in a later batch is removed;
+* ``key_stats``: for each Transaction_ID that came more than once or was refused,
+  the mergeable key aggregates of every raw row seen so far (copies, too-long
+  flag, smallest and largest row). They decide exactly as a full reload would
+  whether a key's rows all agree, whatever split and order the rows arrive in.
+  Any other key has one raw row, which is its loaded row;
 * ``quarantine``: refused keys with their reason and copy count.
 
+Nearly all rows of a batch have a new key, fitting texts and a parent. Comparing
+keys alone finds the others, so most rows are moved just once, to their bucket.
+
 Each micro-batch reads and rewrites only the hash buckets that hold its keys. Replaying a micro-batch id
 rewrites the same versions, and re-delivered identical rows change nothing but
 copy counts. The profile refresh then recomputes only customers owning an
@@ -22,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +45,10 @@ from ledgerlens.sources.loading import (
     key_aggregates,
     key_verdict,
     merge_key_aggregates,
+    missing_parents,
+    set_apart,
 )
+from ledgerlens.sources.storage import known_keys
 from ledgerlens.streaming.store import BUCKETS, KeyedTable, cast_to
 
 SPEC = SPECS[TRANSACTIONS]
@@ -103,43 +111,48 @@ class TransactionLoad:
         self.stats = KeyedTable(spark, f"{tables_dir}/key_stats", [KEY], _stats_schema(), buckets)
         self.loaded = KeyedTable(spark, f"{tables_dir}/transactions", [KEY], TRANSACTIONS_SCHEMA, buckets)
         self.quarantine = KeyedTable(spark, f"{tables_dir}/quarantine", [KEY], QUARANTINE_SCHEMA, buckets)
-        self.account_keys = accounts.select(F.col("Account_ID").alias("_parent_key")).distinct()
+        self.account_keys = accounts.select("Account_ID")
+
+    def _repeated_keys(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The keys of ``batch`` that it holds more than once, or that an earlier batch brought."""
+        earlier = self.loaded.near(batch, before=batch_id).select(KEY).unionByName(
+            self.stats.near(batch, before=batch_id).select(KEY))
+        keys = batch.select(KEY, F.lit(True).alias("_new")).unionByName(earlier.withColumn("_new", F.lit(False)))
+        return (keys.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("_repeated"))
+                .agg(F.count(F.lit(1)).alias("_n"), F.max("_new").alias("_new"))
+                .where("_n > 1 and _new").select("_repeated"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge one batch; returns the changed keys with their old and new Account_ID."""
-        incoming = key_aggregates(flag_too_long(batch, SPEC), SPEC).cache()
-        touched = self.stats.matching(incoming, before=batch_id)
-        merged = merge_key_aggregates(touched.unionByName(incoming), SPEC).cache()
+        """Merge one batch; returns the ids of the accounts whose transactions may have changed."""
+        missing = known_keys(missing_parents(batch, SPEC, self.account_keys))
+        plain, doubtful = set_apart(batch, SPEC, known_keys(self._repeated_keys(batch, batch_id)), missing)
+
+        incoming = key_aggregates(flag_too_long(doubtful, SPEC), SPEC).cache()
+        keys = known_keys(incoming.select(KEY))
+        compared = self.stats.matching(keys, before=batch_id)
+        old_rows = self.loaded.matching(keys, before=batch_id)
+        single = old_rows.join(compared.select(KEY), old_rows[KEY].eqNullSafe(compared[KEY]), "left_anti")
+        earlier = compared.unionByName(key_aggregates(flag_too_long(single, SPEC), SPEC))
+        merged = merge_key_aggregates(earlier.unionByName(incoming), SPEC).cache()
         self.stats.upsert(cast_to(merged, self.stats.schema), batch_id)
 
-        verdict = key_verdict(merged, SPEC)
-        parents = self.account_keys.withColumn("_has_parent", F.lit(True))
-        linked = verdict.join(parents, verdict["Account_ID"] == parents["_parent_key"], "left")
-        accepted = (~F.col("_conflict") & ~F.col("_too_long")
-                    & (F.col("Account_ID").isNull() | F.col("_has_parent").isNotNull()))
+        linked = key_verdict(merged, SPEC).join(missing, F.col("Account_ID") == F.col("_missing"), "left")
+        accepted = ~F.col("_conflict") & ~F.col("_too_long") & F.col("_missing").isNull()
         reason = (F.when(F.col("_conflict"), F.lit(CONFLICTING_KEY))
                   .when(F.col("_too_long"), F.lit(TOO_LONG))
                   .otherwise(F.lit(MISSING_PARENT)))
-        decided = linked.select(*SPEC.columns, "_copies", accepted.alias("_accepted"), reason.alias("reason"))
-        decided = decided.cache()
+        decided = linked.select(*SPEC.columns, "_copies", accepted.alias("_accepted"), reason.alias("reason")).cache()
         accepted_rows = decided.where(F.col("_accepted")).select(*SPEC.columns)
         refused = decided.where(~F.col("_accepted"))
 
-        old_rows = self.loaded.matching(incoming, before=batch_id)
-        changed_accounts = (
-            old_rows.select(KEY, F.col("Account_ID").alias("_old_account"))
-            .join(decided.select(KEY, F.when(F.col("_accepted"), F.col("Account_ID")).alias("_new_account")),
-                  KEY, "full")
-        ).cache()
-        changed_accounts.count()
-
-        self.loaded.upsert(accepted_rows, batch_id, deleted_keys=refused.select(KEY))
+        self.loaded.upsert(accepted_rows, batch_id, deleted_keys=refused.select(KEY), added=plain)
         self.quarantine.upsert(
             refused.select(KEY, "reason", F.col("_copies").alias("copies")), batch_id,
             deleted_keys=accepted_rows.select(KEY))
         for used in (incoming, merged, decided):
             used.unpersist()
-        return changed_accounts
+        touched = [rows.select("Account_ID") for rows in (plain, doubtful, old_rows)]
+        return reduce(DataFrame.unionByName, touched).where(F.col("Account_ID").isNotNull()).distinct()
 
 
 def _raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -156,9 +169,7 @@ def start_transaction_load(spark: SparkSession, paths: IncrementalPaths, loaded:
     load = TransactionLoad(spark, paths.tables, loaded.accounts)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        load.apply(batch, batch_id).unpersist()
-        batch.unpersist()
+        load.apply(batch, batch_id)
 
     writer = (_raw_stream(spark, paths.source, max_files_per_trigger).writeStream
               .foreachBatch(merge).option("checkpointLocation", paths.checkpoint))
@@ -197,18 +208,14 @@ class ProfileRefresh:
 
     def refresh(self, changed_accounts: DataFrame, transactions: DataFrame, batch_id: int) -> None:
         """Recompute the customers owning a changed account; ``transactions`` is the loaded table."""
-        account_ids = (
-            changed_accounts.select(F.col("_old_account").alias("Account_ID"))
-            .unionByName(changed_accounts.select(F.col("_new_account").alias("Account_ID")))
-            .where(F.col("Account_ID").isNotNull()).distinct()
-        )
-        owners = (self.accounts.join(account_ids, "Account_ID", "left_semi")
-                  .select("Customer_ID").where(F.col("Customer_ID").isNotNull()).distinct())
-        their_accounts = self.accounts.join(owners, "Customer_ID", "left_semi").select("Account_ID")
+        owners = (self.accounts.join(changed_accounts, "Account_ID", "left_semi")
+                  .select("Customer_ID").where(F.col("Customer_ID").isNotNull()).distinct().cache())
+        their_accounts = known_keys(self.accounts.join(owners, "Customer_ID", "left_semi").select("Account_ID"))
         their_transactions = transactions.join(their_accounts, "Account_ID", "left_semi")
         affected = self.customers.join(owners, "Customer_ID", "left_semi")
         rows = cast_to(self._profiles(affected, their_transactions), PROFILE_SCHEMA)
         self.profile.upsert(rows, batch_id + 1)
+        owners.unpersist()
 
 
 def start_customer_360_refresh(spark: SparkSession, paths: IncrementalPaths, loaded: BankTables,
@@ -220,11 +227,8 @@ def start_customer_360_refresh(spark: SparkSession, paths: IncrementalPaths, loa
     refresh.initialise()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
         changed = load.apply(batch, batch_id)
         refresh.refresh(changed, load.loaded.read(), batch_id)
-        changed.unpersist()
-        batch.unpersist()
 
     writer = (_raw_stream(spark, paths.source, max_files_per_trigger).writeStream
               .foreachBatch(merge).option("checkpointLocation", paths.checkpoint))

@@ -202,3 +202,33 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, scratch):
     assert versions.count("v=0-of-8") >= 1 and versions.count("v=1-of-8") == 0
     with pytest.raises(ValueError):
         KeyedTable(spark, path, ["k"], schema, buckets=4).read()
+
+
+def test_batches_in_any_order_end_as_a_full_reload(spark, scratch):
+    """Keys that repeat, conflict, break a rule or wait for their account, each across batches."""
+    accounts = spark.createDataFrame([(10, 1), (20, 2)], "Account_ID long, Customer_ID long")
+    long_type = row(7, 10, date(2026, 1, 1), D("1.00"), kind="x" * 31)
+    batches = [FIRST, SECOND, [long_type, row(2, 10, date(2026, 1, 9), D("5.00")), row(4, 20, date(2026, 5, 1), D("3.00"), "out", "POS")],
+               [row(7, 10, date(2026, 1, 1), D("1.00")), row(8, 10, None, D("1.00")), row(8, 10, None, D("1.00")), row(6, 99, date(2026, 2, 1), D("1.00"), "In")]]
+    load = incremental.TransactionLoad(spark, os.path.join(scratch, "any-order"), accounts, buckets=2)
+    for i, rows in enumerate(batches):
+        load.apply(spark.createDataFrame(rows, TRANSACTIONS_SCHEMA), i)
+    load.apply(spark.createDataFrame(batches[-1], TRANSACTIONS_SCHEMA), len(batches) - 1)  # a replay changes nothing
+    assert {r.Transaction_ID for r in load.loaded.read().collect()} == {1, 3, 5, 8}
+    assert {(r.Transaction_ID, r.reason, r.copies) for r in load.quarantine.read().collect()} == {
+        (2, "conflicting_key", 2), (4, "conflicting_key", 3), (6, "missing_parent", 2), (7, "conflicting_key", 2)}
+    # When its account arrives, a waiting key loads with the next copy.
+    later = incremental.TransactionLoad(spark, os.path.join(scratch, "any-order"),
+                                        accounts.union(spark.createDataFrame([(99, 3)], accounts.schema)), buckets=2)
+    later.apply(spark.createDataFrame([row(6, 99, date(2026, 2, 1), D("1.00"), "In")], TRANSACTIONS_SCHEMA), len(batches))
+    assert {r.Transaction_ID for r in later.loaded.read().collect()} == {1, 3, 5, 6, 8}
+    assert 6 not in {r.Transaction_ID for r in later.quarantine.read().collect()}
+
+
+def test_only_keys_with_several_rows_or_a_fault_are_stored_apart(spark, scratch):
+    accounts = spark.createDataFrame([(10, 1), (20, 2)], "Account_ID long, Customer_ID long")
+    load = incremental.TransactionLoad(spark, os.path.join(scratch, "stored-apart"), accounts, buckets=2)
+    load.apply(spark.createDataFrame(FIRST, TRANSACTIONS_SCHEMA), 0)
+    assert [r.Transaction_ID for r in load.stats.read().collect()] == [1]
+    load.apply(spark.createDataFrame(SECOND, TRANSACTIONS_SCHEMA), 1)
+    assert {r.Transaction_ID: r._copies for r in load.stats.read().collect()} == {1: 3, 4: 2, 6: 1}
