@@ -23,6 +23,7 @@ from ledgerlens.sources.loading import (
     rejected_rows,
     reload_bank_dataset,
     screen_table,
+    stored_loaded_tables,
 )
 from tests.conftest import rows_of
 
@@ -257,3 +258,12 @@ def test_repeated_content_shuffles_no_whole_rows_to_find_it(large_tables):
     semi_joins = [line for line in repeats._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftSemi" in line]
     assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
     assert [(r.Transaction_ID, r.Original_Transaction_ID) for r in repeats.collect()] == [(100, 3)]
+
+
+def test_tables_for_a_stream_are_stored_without_transactions(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    whole = stored_loaded_tables(spark, folder, warehouse=str(tmp_path / "whole"))
+    before = stored_loaded_tables(spark, folder, warehouse=str(tmp_path / "before"), transactions=False)
+    assert before.transactions.isEmpty() and not list(tmp_path.glob("before/**/bank_transactions"))
+    for name in ("customers", "accounts", "loans"):
+        assert rows_of(getattr(before, name).collect()) == rows_of(getattr(whole, name).collect())
