@@ -260,10 +260,16 @@ def test_repeated_content_shuffles_no_whole_rows_to_find_it(large_tables):
     assert [(r.Transaction_ID, r.Original_Transaction_ID) for r in repeats.collect()] == [(100, 3)]
 
 
-def test_tables_for_a_stream_are_stored_without_transactions(spark, data_root, tmp_path):
-    folder = os.path.join(data_root, "sf0.001")
-    whole = stored_loaded_tables(spark, folder, warehouse=str(tmp_path / "whole"))
-    before = stored_loaded_tables(spark, folder, warehouse=str(tmp_path / "before"), transactions=False)
-    assert before.transactions.isEmpty() and not list(tmp_path.glob("before/**/bank_transactions"))
-    for name in ("customers", "accounts", "loans"):
-        assert rows_of(getattr(before, name).collect()) == rows_of(getattr(whole, name).collect())
+def test_tables_for_a_stream_are_stored_without_transactions(spark, tmp_path):
+    rows = {
+        "bank_customers": (CUSTOMERS_SCHEMA, [(1, "Ann", "Lee", "F", None, "Town", "Retail", None, "Active")]),
+        "bank_accounts": (ACCOUNTS_SCHEMA, [(10, 1, "Personal", None, None, "PLN", "Open"), (20, 9, "Personal", None, None, "PLN", "Open")]),
+        "bank_transactions": (TRANSACTIONS_SCHEMA, [(1, 10, None, "Transfer", Decimal(1), "In", None, "Web", None, False)]),
+        "bank_loans": (SPECS["bank_loans"].schema, [(7, 1, "Cash", Decimal(100), Decimal(8), None, None, "Active", Decimal(1))]),
+    }
+    for name, (schema, values) in rows.items():
+        spark.createDataFrame(values, schema).write.parquet(str(tmp_path / f"raw/{name}.parquet"))
+    before = stored_loaded_tables(spark, str(tmp_path / "raw"), warehouse=str(tmp_path / "stored"), transactions=False)
+    assert [rows.count() for rows in before.by_name().values()] == [1, 1, 0, 1]
+    assert not list(tmp_path.glob("stored/**/bank_transactions"))
+    assert stored_loaded_tables(spark, str(tmp_path / "raw"), warehouse=str(tmp_path / "stored")).transactions.count() == 1

@@ -74,7 +74,8 @@ def state_providers(checkpoint):
     return {json.loads(text.splitlines()[1])["conf"][flows.STATE_PROVIDER].rsplit(".", 1)[1] for text in texts}
 
 
-@pytest.mark.parametrize("job", [flows.stream_account_balances])
+@pytest.mark.parametrize("job", [flows.stream_account_balances, flows.stream_customer_totals, flows.stream_monthly_flows,
+                                 flows.stream_fraud_rate_by_channel])
 def test_stream_state_is_kept_on_disk(spark, tmp_path, job):
     paths = flows.StreamPaths(*(str(tmp_path / name) for name in ("in", "ck", "table")))
     deliver(spark, paths.source, FIRST)
