@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import REPORTING_DAY
@@ -19,30 +19,32 @@ def activity_cube(cust: DataFrame, acct: DataFrame, txn: DataFrame) -> DataFrame
     """Transactions, distinct customers, flows and frauds for every subset of the four dimensions.
 
     ``Grouped_By`` names a row's dimensions; the others are null. Segment and city belong to the
-    customer. So each customer is first reduced to one row per subset of month and channel; after that, rows
-    can be counted instead of distinct customers, and every step combines in the tasks.
+    customer, so a customer has one row per month and channel. Of these, one is marked for each month, one for
+    each channel and one for the customer. Marks add up where distinct customers can't: subsets are
+    formed from sums over all four dimensions, and customers' rows are never multiplied.
     """
     per_account = txn.groupBy("Account_ID", "Transaction_Month", "Channel").agg(
         F.count(F.lit(1)).alias("n"), F.sum(inflow_amount()).alias("in"), F.sum(outflow_amount()).alias("out"),
         F.count_if("Is_Fraud_Flag").alias("frauds"))
     sums = [F.sum(c).alias(c) for c in _SUMS]
-    owned = per_account.join(acct.select("Account_ID", "Customer_ID"), "Account_ID").groupBy("Customer_ID", "Transaction_Month", "Channel").agg(*sums)
+    # A given number of partitions is not merged into fewer, so the sorts below stay small.
+    partitions = int(txn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owned = (per_account.join(acct.select("Account_ID", "Customer_ID"), "Account_ID").repartition(partitions, "Customer_ID")
+             .groupBy("Customer_ID", "Transaction_Month", "Channel").agg(*sums))
 
-    def subsets(fixed: list[str], one: str, other: str) -> list[list[str]]:
-        return [[*fixed, one, other], [*fixed, one], [*fixed, other], fixed]
+    def first(within: list[str], order: list[str]) -> Column:
+        return (F.row_number().over(Window.partitionBy("Customer_ID", *within).orderBy(*order)) == 1).cast("long")
 
-    customer = ["Customer_ID"]
-    per_customer = owned.groupingSets(subsets(customer, "Transaction_Month", "Channel"), "Customer_ID", "Transaction_Month", "Channel").agg(
-        F.grouping("Transaction_Month").alias("all_months"), F.grouping("Channel").alias("all_channels"), *sums)
-    rows = per_customer.join(cust.select("Customer_ID", "Customer_Segment", "City_Clean"), "Customer_ID")
-    kept = ["all_months", "all_channels", "Transaction_Month", "Channel"]
-    cube = rows.groupingSets(subsets(kept, "Customer_Segment", "City_Clean"), *kept, "Customer_Segment", "City_Clean").agg(
-        F.grouping("Customer_Segment").alias("all_segments"), F.grouping("City_Clean").alias("all_cities"),
-        F.count(F.lit(1)).alias("Active_Customers"), *sums)
-    merged = zip(("all_months", "all_segments", "all_cities", "all_channels"), DIMENSIONS, strict=True)
-    names = F.concat_ws(",", *[F.when(F.col(flag) == 0, F.lit(d)) for flag, d in merged])
+    marks = {"of_month": first(["Transaction_Month"], ["Channel"]), "of_all": first([], ["Transaction_Month", "Channel"]),
+             "of_channel": first(["Channel"], ["Transaction_Month"]), "of_both": F.lit(1).cast("long")}
+    counted = [*sums, *[F.sum(c).alias(c) for c in marks]]
+    rows = owned.withColumns(marks).join(cust.select("Customer_ID", "Customer_Segment", "City_Clean"), "Customer_ID")
+    cube = rows.groupBy(*DIMENSIONS).agg(*counted).cube(*DIMENSIONS).agg(*[F.grouping(d).alias(f"all_{d}") for d in DIMENSIONS], *counted)
+    names = F.concat_ws(",", *[F.when(F.col(f"all_{d}") == 0, F.lit(d)) for d in DIMENSIONS])
+    by_month, by_channel = (F.col(f"all_{d}") == 0 for d in ("Transaction_Month", "Channel"))
+    customers = F.when(by_month & by_channel, F.col("of_both")).when(by_month, F.col("of_month")).when(by_channel, F.col("of_channel")).otherwise(F.col("of_all"))
     inflows, outflows = (F.coalesce(c, F.lit(0)).cast(MONEY) for c in ("in", "out"))
-    return cube.select(names.alias("Grouped_By"), *DIMENSIONS, F.col("n").alias("Transactions_Count"), "Active_Customers",
+    return cube.select(names.alias("Grouped_By"), *DIMENSIONS, F.col("n").alias("Transactions_Count"), customers.alias("Active_Customers"),
                        inflows.alias("Total_Inflows"), outflows.alias("Total_Outflows"), F.col("frauds").alias("Fraud_Count"))
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -15,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, quality, ranking, reports, windows
+from ledgerlens.plans import jobs
 from ledgerlens.plans.context import BankDataset
 from ledgerlens.schemas import ACCOUNTS_SCHEMA, CUSTOMERS_SCHEMA, LOANS_SCHEMA, SPECS, TRANSACTIONS, TRANSACTIONS_SCHEMA
 from ledgerlens.sources.loading import (
@@ -198,6 +200,13 @@ def test_global_ranks_have_no_customer_sized_single_partition_window(spark, data
         assert any("windowspecdefinition(_bucket" in line and not unpartitioned(line) for line in window_nodes)
 
 
+def test_activity_cube_forms_subsets_from_sums_not_from_customers_rows(spark, data_root):
+    plan = jobs.activity_cube(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if re.search(r"Expand|Window ", line)]
+    assert sum("Expand" in line for line in steps) == 1
+    assert "Expand" in steps[0], "rows are multiplied before customers are marked"
+
+
 def test_csv_source_round_trip_and_failfast(spark, scratch, data_root):
     from ledgerlens.sources.raw import read_raw
 
